@@ -49,7 +49,15 @@ def cases_history(cases: DataFrame, codes: DataFrame) -> DataFrame:
     matching k country-list rows counts k times. active = confirmed -
     (deaths + recovered), taken on the sums (NULL if any part is NULL).
     """
-    resolved = resolve_country_text(dated_case_rows(cases), "country", codes)
+    return cases_history_from_dated(dated_case_rows(cases), codes)
+
+
+def cases_history_from_dated(dated: DataFrame, codes: DataFrame) -> DataFrame:
+    """:func:`cases_history` over rows that already carry a parsed ``reported_date``."""
+    rows = dated.select("country", "reported_date", "confirmed", "deaths", "recovered").where(
+        F.col("country").isNotNull() & F.col("reported_date").isNotNull()
+    )
+    resolved = resolve_country_text(rows, "country", codes)
     summed = resolved.groupBy("country", "country_code", "reported_date").agg(
         F.sum("confirmed").alias("confirmed_cases"),
         F.sum("deaths").alias("deaths"),
