@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 # Lookups above this many rows are joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Size decisions already taken in this process: (plan hash, input files, bound) -> fits.
+_checked: dict[tuple[int, tuple[str, ...], int], bool] = {}
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``).
+
+    The answer is remembered for the same plan over the same input files, so a
+    lookup used by several joins of a job is counted once. Rewriting a source
+    changes its file names and so triggers a new count.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned unmarked, so the join falls back to a shuffle join that adaptive
-    execution may still turn into a broadcast at run time.
+    Beyond the bound the frame is returned unmarked, so the join falls back to
+    a shuffle join that adaptive execution may still turn into a broadcast at
+    run time.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits(df, max_rows) else df
