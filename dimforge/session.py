@@ -2,7 +2,10 @@
 
 Results must not depend on the machine's time zone, so the builder pins the
 session to UTC. Adaptive query execution re-plans joins and shuffle sizes from
-runtime statistics and splits skewed shuffle partitions.
+runtime statistics and splits skewed shuffle partitions. Its coalescing floor
+is kept small: a partitioned write of a small table that fans out to many
+directories is bound by file count, not bytes, and a 1 MB floor would squeeze
+it into one task that creates every file in turn.
 
 Jobs that write intermediate tables (staging, checkpoints, stream progress)
 place them under the cluster's shared checkpoint folder, read from the session
@@ -22,6 +25,7 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

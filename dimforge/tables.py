@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from dimforge.session import apply_settings
+
 S = T.StringType()
 I = T.IntegerType()
 L = T.LongType()
@@ -90,9 +92,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy access to the raw tables of one data folder."""
+    """Lazy access to the raw tables of one data folder.
+
+    Opening a folder applies the session settings the models rely on (UTC
+    time zone, adaptive execution), so results do not depend on the host.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
+        apply_settings(spark)
         self.spark = spark
         self.data_dir = data_dir
 
