@@ -143,6 +143,19 @@ def song_redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.song_redelivery_conflicts(Sources(spark, data_dir).song_catalog)
 
 
+def play_duration_match_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources(spark, data_dir)
+    return R.play_duration_match_daily(src.listen_log, src.song_catalog)
+
+
+def user_agent_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.user_agent_switches(Sources(spark, data_dir).listen_log)
+
+
+def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.artist_name_variants(Sources(spark, data_dir).song_catalog)
+
+
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_listeners_per_song(Sources(spark, data_dir).listen_log)
 
@@ -381,3 +394,32 @@ SONG_REDELIVERY_CONFLICTS_SQL = r"""
 WITH v AS (SELECT song_id, title, artist_id, artist_name, duration, year, count(*) AS n
            FROM song_catalog WHERE song_id IS NOT NULL GROUP BY ALL)
 SELECT song_id, count(*) AS versions, sum(n) AS rows FROM v GROUP BY song_id HAVING count(*) > 1"""
+
+
+PLAY_DURATION_MATCH_DAILY_SQL = r"""
+WITH p AS (SELECT ts, artist, song, round(length, 0) AS secs FROM listen_log WHERE page = 'NextSong' AND ts IS NOT NULL),
+f AS (SELECT p.ts,
+             EXISTS (SELECT 1 FROM song_catalog c WHERE c.artist_name = p.artist AND c.title = p.song) AS t,
+             EXISTS (SELECT 1 FROM song_catalog c WHERE c.artist_name = p.artist AND c.title = p.song
+                     AND c.duration IS NOT NULL AND round(c.duration, 0) = p.secs) AS d
+      FROM p)
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS event_date, count(*) AS plays,
+       count(*) FILTER (WHERE t) AS title_matched_plays, count(*) FILTER (WHERE d) AS duration_matched_plays,
+       CAST(count(*) FILTER (WHERE t) - count(*) FILTER (WHERE d) AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE t), 0) AS duration_miss_rate
+FROM f GROUP BY 1"""
+
+USER_AGENT_SWITCHES_SQL = r"""
+WITH a AS (SELECT userId, userAgent, min(ts) AS f, max(ts) AS l, count(*) AS events FROM listen_log
+           WHERE userId IS NOT NULL AND userId <> '' AND userAgent IS NOT NULL AND ts IS NOT NULL
+           GROUP BY userId, userAgent),
+n AS (SELECT *, count(*) OVER (PARTITION BY userId) AS agents FROM a)
+SELECT userId, userAgent, make_timestamp(f * 1000) AS first_seen, make_timestamp(l * 1000) AS last_seen,
+       events, agents
+FROM n WHERE agents > 1"""
+
+ARTIST_NAME_VARIANTS_SQL = r"""
+SELECT artist_id, count(DISTINCT artist_name) AS names, min(artist_name) AS least_name,
+       max(artist_name) AS greatest_name, count(*) AS rows
+FROM song_catalog WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL
+GROUP BY artist_id HAVING count(DISTINCT artist_name) > 1"""

@@ -339,3 +339,95 @@ def approx_daily_tweeters(tweets: DataFrame) -> DataFrame:
             F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("authors"),
         )
     )
+
+
+def play_duration_match_daily(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per UTC day: plays, plays whose artist and title are catalogued, and those whose whole-second length matches too.
+
+    The hourly play fact joins on artist, title and whole-second duration; this
+    report shows how many title matches that third key loses each day. Both
+    lookups are distinct keys, so neither join multiplies plays.
+    """
+    named = catalog.where(F.col("artist_name").isNotNull() & F.col("title").isNotNull())
+    titles = (
+        named.select(F.col("artist_name").alias("_t_artist"), F.col("title").alias("_t_title"))
+        .distinct()
+        .withColumn("_title_found", F.lit(True))
+    )
+    timed = (
+        named.where(F.col("duration").isNotNull())
+        .select(
+            F.col("artist_name").alias("_d_artist"),
+            F.col("title").alias("_d_title"),
+            F.round("duration", 0).alias("_d_seconds"),
+        )
+        .distinct()
+        .withColumn("_duration_found", F.lit(True))
+    )
+    rows = (
+        plays(log)
+        .where(F.col("ts").isNotNull())
+        .select("ts", "artist", "song", F.round("length", 0).alias("_seconds"))
+    )
+    by_title = (F.col("artist") == F.col("_t_artist")) & (F.col("song") == F.col("_t_title"))
+    by_duration = (
+        (F.col("artist") == F.col("_d_artist"))
+        & (F.col("song") == F.col("_d_title"))
+        & (F.col("_seconds") == F.col("_d_seconds"))
+    )
+    flagged = rows.join(bounded_broadcast(titles, CATALOGUE_BROADCAST_ROWS), by_title, "left").join(
+        bounded_broadcast(timed, CATALOGUE_BROADCAST_ROWS), by_duration, "left"
+    )
+    return (
+        flagged.groupBy(utc_date_of_ms("ts").alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.count_if(F.col("_title_found").isNotNull()).alias("title_matched_plays"),
+            F.count_if(F.col("_duration_found").isNotNull()).alias("duration_matched_plays"),
+        )
+        .withColumn(
+            "duration_miss_rate",
+            safe_ratio(F.col("title_matched_plays") - F.col("duration_matched_plays"), "title_matched_plays"),
+        )
+    )
+
+
+def user_agent_switches(log: DataFrame) -> DataFrame:
+    """Users seen with more than one user agent: each agent's first and last use and event count.
+
+    Events are first reduced to one row per (user, agent), so the window that
+    counts a user's agents sees a handful of rows even for the busiest user.
+    """
+    per_agent = (
+        log.where(_known_user() & F.col("userAgent").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("userId", "userAgent")
+        .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("events"))
+    )
+    agents = F.count(F.lit(1)).over(Window.partitionBy("userId"))
+    return (
+        per_agent.withColumn("agents", agents)
+        .where(F.col("agents") > 1)
+        .select(
+            "userId",
+            "userAgent",
+            epoch_ms_to_timestamp("_first").alias("first_seen"),
+            epoch_ms_to_timestamp("_last").alias("last_seen"),
+            "events",
+            "agents",
+        )
+    )
+
+
+def artist_name_variants(catalog: DataFrame) -> DataFrame:
+    """Artist ids delivered under more than one name, with the least and greatest name and row count."""
+    return (
+        catalog.where(F.col("artist_id").isNotNull() & F.col("artist_name").isNotNull())
+        .groupBy("artist_id")
+        .agg(
+            F.count_distinct("artist_name").alias("names"),
+            F.min("artist_name").alias("least_name"),
+            F.max("artist_name").alias("greatest_name"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        .where(F.col("names") > 1)
+    )

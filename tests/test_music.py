@@ -36,6 +36,9 @@ EXACT = [
     ("late_event_report", Q.LATE_EVENT_REPORT_SQL),
     ("duplicate_event_report", Q.DUPLICATE_EVENT_REPORT_SQL),
     ("song_redelivery_conflicts", Q.SONG_REDELIVERY_CONFLICTS_SQL),
+    ("play_duration_match_daily", Q.PLAY_DURATION_MATCH_DAILY_SQL),
+    ("user_agent_switches", Q.USER_AGENT_SWITCHES_SQL),
+    ("artist_name_variants", Q.ARTIST_NAME_VARIANTS_SQL),
 ]
 
 
