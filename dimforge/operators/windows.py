@@ -3,7 +3,10 @@
 Windows partitioned by a single key put the whole key in one task. Keys here
 can be heavily skewed (one listener can hold a large share of all events), so
 per-key sequences are processed in (key, time bucket) partitions and stitched
-across bucket borders with small per-bucket summaries.
+across bucket borders with small per-bucket summaries. Buckets are an hour by
+default: a listener holding a tenth of a month-long log then puts about
+1/7,000 of all rows in one partition, while the summaries stay at one row per
+key and active hour.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+HOUR_MS = 3_600_000
+
 
 def latest_rows(df: DataFrame, keys: list[str], date_col: str) -> DataFrame:
     """Rows dated at their key's greatest date; ties are all kept."""
@@ -136,7 +141,7 @@ def number_runs(df: DataFrame, keys: list[str], order: list[str], start_col: str
 
 
 def gap_sessions(
-    df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int = 86_400_000
+    df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int = HOUR_MS
 ) -> DataFrame:
     """Number each key's sessions: a new one starts after a gap above ``gap_ms``.
 

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import epoch_ms_to_timestamp, safe_ratio, utc_date_of_ms, utc_date_of_timestamp, utc_hour_of_ms
 from dimforge.operators.joins import bounded_broadcast
-from dimforge.operators.windows import gap_sessions, number_runs, previous_in_sequence, top_k_with_ties
+from dimforge.operators.windows import HOUR_MS, gap_sessions, number_runs, previous_in_sequence, top_k_with_ties
 from dimforge.plans.music import CATALOGUE_BROADCAST_ROWS, PLAY_PAGE, plays
 
-DAY_MS = 86_400_000
 SESSION_GAP_MS = 30 * 60 * 1000
 
 
@@ -136,7 +135,7 @@ def inactivity_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFra
 def user_level_history(log: DataFrame) -> DataFrame:
     """Periods at one subscription level per user, with validity bounds (type-2 history)."""
     rows = _user_events(log).where(F.col("level").isNotNull()).select("userId", "ts", "level")
-    with_prev = previous_in_sequence(rows, ["userId"], ["ts", "level"], F.floor(F.col("ts") / DAY_MS), ["level"])
+    with_prev = previous_in_sequence(rows, ["userId"], ["ts", "level"], F.floor(F.col("ts") / HOUR_MS), ["level"])
     flagged = with_prev.withColumn(
         "_start", F.col("prev_level").isNull() | (F.col("prev_level") != F.col("level"))
     )
