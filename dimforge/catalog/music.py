@@ -156,6 +156,10 @@ def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.artist_name_variants(Sources(spark, data_dir).song_catalog)
 
 
+def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.session_length_histogram(Sources(spark, data_dir).listen_log)
+
+
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_listeners_per_song(Sources(spark, data_dir).listen_log)
 
@@ -423,3 +427,12 @@ SELECT artist_id, count(DISTINCT artist_name) AS names, min(artist_name) AS leas
        max(artist_name) AS greatest_name, count(*) AS rows
 FROM song_catalog WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL
 GROUP BY artist_id HAVING count(DISTINCT artist_name) > 1"""
+
+SESSION_LENGTH_HISTOGRAM_SQL = r"""
+WITH e AS (SELECT * FROM listen_log WHERE userId IS NOT NULL AND userId <> '' AND ts IS NOT NULL AND level IS NOT NULL),
+s AS (SELECT userId, sessionId, count(DISTINCT itemInSession) AS n, min(ts) AS f, max(ts) AS l FROM e GROUP BY ALL),
+v AS (SELECT DISTINCT userId, sessionId,
+             first_value(level) OVER (PARTITION BY userId, sessionId ORDER BY ts, level) AS level FROM e)
+SELECT v.level, CAST(1 << (length(bin(s.n)) - 1) AS INTEGER) AS events_from, count(*) AS sessions,
+       avg((s.l - s.f) / 60000.0) AS avg_minutes
+FROM s JOIN v USING (userId, sessionId) GROUP BY 1, 2"""

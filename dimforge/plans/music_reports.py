@@ -430,3 +430,30 @@ def artist_name_variants(catalog: DataFrame) -> DataFrame:
         )
         .where(F.col("names") > 1)
     )
+
+
+def session_length_histogram(log: DataFrame) -> DataFrame:
+    """Sessions per subscription level and size class, with their average length in minutes.
+
+    A session is a known listener's (userId, sessionId); its size is the number
+    of distinct item positions (repeated deliveries count once) and its level
+    is that of its earliest event (the lesser level on a tie). Sizes are
+    grouped in powers of two: ``events_from`` 1, 2, 4, 8, ... holds sizes up to
+    twice that value less one. Rows without ts or level are left out.
+    """
+    rows = log.where(_known_user() & F.col("ts").isNotNull() & F.col("level").isNotNull())
+    sessions = rows.groupBy("userId", "sessionId").agg(
+        F.countDistinct("itemInSession").alias("_events"),
+        F.min("ts").alias("_start"),
+        F.max("ts").alias("_end"),
+        F.min(F.struct("ts", "level")).alias("_first"),
+    )
+    # The largest power of two not above the size, from its count of binary digits.
+    size_class = F.pow(F.lit(2.0), F.length(F.bin("_events")) - 1)
+    return (
+        sessions.groupBy(F.col("_first.level").alias("level"), size_class.cast("int").alias("events_from"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.avg((F.col("_end") - F.col("_start")) / 60000.0).alias("avg_minutes"),
+        )
+    )

@@ -39,6 +39,7 @@ EXACT = [
     ("play_duration_match_daily", Q.PLAY_DURATION_MATCH_DAILY_SQL),
     ("user_agent_switches", Q.USER_AGENT_SWITCHES_SQL),
     ("artist_name_variants", Q.ARTIST_NAME_VARIANTS_SQL),
+    ("session_length_histogram", Q.SESSION_LENGTH_HISTOGRAM_SQL),
 ]
 
 

@@ -80,3 +80,18 @@ def test_artist_name_variants(spark):
     )
     rows = [tuple(r) for r in R.artist_name_variants(catalog).collect()]
     assert rows == [("AR1", 2, "Band", "Band feat. Guest", 2)]
+
+
+def test_session_length_histogram_size_classes(spark):
+    rows = []
+    for n, level in [(1, "free"), (3, "free"), (4, "paid"), (8, "paid")]:
+        for item in range(n):
+            event = list(_event(str(n), "A", DAY + item * 60_000))
+            event[LISTEN_LOG.fieldNames().index("sessionId")] = n
+            event[LISTEN_LOG.fieldNames().index("itemInSession")] = item
+            event[LISTEN_LOG.fieldNames().index("level")] = level
+            rows.append(tuple(event))
+    rows.append(rows[-1])  # a repeated delivery counts once
+    log = spark.createDataFrame(rows, LISTEN_LOG)
+    got = {(r.level, r.events_from): (r.sessions, r.avg_minutes) for r in R.session_length_histogram(log).collect()}
+    assert got == {("free", 1): (1, 0.0), ("free", 2): (1, 2.0), ("paid", 4): (1, 3.0), ("paid", 8): (1, 7.0)}
