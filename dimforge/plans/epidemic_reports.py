@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.functions import blank_to_null, safe_ratio, utc_date_of_timestamp
+from dimforge.functions import blank_to_null, parse_report_date, safe_ratio, utc_date_of_timestamp
 from dimforge.operators.joins import bounded_broadcast
-from dimforge.operators.matching import alias_rows
+from dimforge.operators.matching import alias_rows, resolve_country_text
 from dimforge.operators.windows import join_previous_day, top_k_with_ties
 
 
@@ -278,3 +278,32 @@ def tweet_language_share_daily(tweets: DataFrame) -> DataFrame:
         "tweets",
         safe_ratio("tweets", "_day_tweets").alias("share"),
     )
+
+
+def reporting_regions_daily(cases: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per resolved country and day: case rows, distinct reporting regions and rows with a confirmed count.
+
+    A fall in a country's cumulative total can be a correction or a region
+    that stopped reporting; the region count tells them apart. Country and
+    date are read as for the case history (a row matching k country-list rows
+    counts k times); a NULL or blank state is the country-level region and
+    counts as one region.
+    """
+    rows = cases.select(
+        blank_to_null("state").alias("region"),
+        blank_to_null("country").alias("country"),
+        blank_to_null("date_of_record").alias("date_text"),
+        "confirmed",
+    ).where(F.col("country").isNotNull() & F.col("date_text").isNotNull())
+    dated = rows.withColumn("reported_date", parse_report_date("date_text")).where(
+        F.col("reported_date").isNotNull()
+    )
+    resolved = resolve_country_text(dated.select("region", "country", "reported_date", "confirmed"), "country", codes)
+    return resolved.groupBy("country", "country_code", "reported_date").agg(
+        F.count(F.lit(1)).alias("report_rows"),
+        (
+            F.countDistinct("region")
+            + F.max(F.when(F.col("region").isNull(), F.lit(1)).otherwise(F.lit(0)))
+        ).alias("regions"),
+        F.count("confirmed").alias("confirmed_rows"),
+    )
