@@ -221,3 +221,30 @@ UNION ALL SELECT 'user_location', 1024, CAST(max(octet_length(encode(user_locati
        count(*) FILTER (WHERE octet_length(encode(user_location)) > 1024) FROM tweet_posts
 UNION ALL SELECT 'user_time_zone', 1024, CAST(max(octet_length(encode(user_time_zone))) AS INTEGER),
        count(*) FILTER (WHERE octet_length(encode(user_time_zone)) > 1024) FROM tweet_posts"""
+
+_DUPLICATE_KEY_INPUTS = {
+    "h": epidemic_queries.CASES_HISTORY_SQL,
+    "p": epidemic_queries.COUNTRY_POPULATION_SQL,
+    "b": epidemic_queries.COUNTRY_HOSPITAL_BEDS_SQL,
+    "t": epidemic_queries.COUNTRY_TWEETS_SQL,
+    "s": epidemic_queries.CASES_SUMMARY_SQL,
+    "u": music_queries.DIM_USERS_HOURLY_SQL,
+    "g": music_queries.DIM_SONGS_HOURLY_SQL,
+    "m": music_queries.DIM_TIME_HOURLY_SQL,
+}
+
+DUPLICATE_KEY_REPORT_SQL = "WITH " + ", ".join(f"{k} AS ({v})" for k, v in _DUPLICATE_KEY_INPUTS.items()) + r"""
+SELECT 'cases_history' AS table_name,
+       coalesce(country, '') || '|' || coalesce(strftime(reported_date, '%Y-%m-%d'), '') AS key_text,
+       count(*) AS copies
+FROM h GROUP BY country, reported_date HAVING count(*) > 1
+UNION ALL SELECT 'country_population', coalesce(country, ''), count(*) FROM p GROUP BY country HAVING count(*) > 1
+UNION ALL SELECT 'country_hospital_beds', coalesce(country, ''), count(*) FROM b GROUP BY country HAVING count(*) > 1
+UNION ALL SELECT 'country_tweets', coalesce(CAST(tweet_id AS VARCHAR), ''), count(*) FROM t
+          GROUP BY tweet_id HAVING count(*) > 1
+UNION ALL SELECT 'cases_summary', coalesce(country, ''), count(*) FROM s GROUP BY country HAVING count(*) > 1
+UNION ALL SELECT 'dim_users_hourly', coalesce(CAST(user_id AS VARCHAR), ''), count(*) FROM u
+          GROUP BY user_id HAVING count(*) > 1
+UNION ALL SELECT 'dim_songs_hourly', coalesce(song_id, ''), count(*) FROM g GROUP BY song_id HAVING count(*) > 1
+UNION ALL SELECT 'dim_time_hourly', coalesce(strftime(start_time, '%Y-%m-%d %H:%M:%S'), ''), count(*) FROM m
+          GROUP BY start_time HAVING count(*) > 1"""

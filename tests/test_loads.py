@@ -23,6 +23,7 @@ SQL_CASES = [
     ("case_reports_stage", Q.CASE_REPORTS_STAGE_SQL),
     ("tweets_stage_merge", Q.TWEETS_STAGE_MERGE_SQL),
     ("tweet_length_check", Q.TWEET_LENGTH_CHECK_SQL),
+    ("duplicate_key_report", Q.DUPLICATE_KEY_REPORT_SQL),
     ("lake_star_build", MQ.FACT_PLAYS_LAKE_SQL),
     ("hourly_star_load", MQ.FACT_PLAYS_HOURLY_SQL),
     ("case_interval_refresh", EQ.CASES_HISTORY_SQL),
