@@ -248,3 +248,36 @@ UNION ALL SELECT 'dim_users_hourly', coalesce(CAST(user_id AS VARCHAR), ''), cou
 UNION ALL SELECT 'dim_songs_hourly', coalesce(song_id, ''), count(*) FROM g GROUP BY song_id HAVING count(*) > 1
 UNION ALL SELECT 'dim_time_hourly', coalesce(strftime(start_time, '%Y-%m-%d %H:%M:%S'), ''), count(*) FROM m
           GROUP BY start_time HAVING count(*) > 1"""
+
+MUSIC_NULL_KEY_CHECKS_SQL = (
+    f"WITH u AS ({music_queries.DIM_USERS_HOURLY_SQL}), g AS ({music_queries.DIM_SONGS_HOURLY_SQL})"
+    + r"""
+SELECT 'users_user_id_null' AS check_name, CAST(0 AS BIGINT) AS expected,
+       count(*) FILTER (WHERE user_id IS NULL) AS actual, count(*) FILTER (WHERE user_id IS NULL) = 0 AS passed
+FROM u
+UNION ALL
+SELECT 'songs_song_id_null', 0, count(*) FILTER (WHERE song_id IS NULL), count(*) FILTER (WHERE song_id IS NULL) = 0
+FROM g"""
+)
+
+_EPIDEMIC_OUTPUTS = {
+    "cases_history": epidemic_queries.CASES_HISTORY_SQL,
+    "country_hospital_beds": epidemic_queries.COUNTRY_HOSPITAL_BEDS_SQL,
+    "country_population": epidemic_queries.COUNTRY_POPULATION_SQL,
+    "country_tweets": epidemic_queries.COUNTRY_TWEETS_SQL,
+    "cases_summary": epidemic_queries.CASES_SUMMARY_SQL,
+}
+
+EPIDEMIC_NULL_KEY_CHECKS_SQL = (
+    "WITH "
+    + ", ".join(f"{name} AS ({sql})" for name, sql in _EPIDEMIC_OUTPUTS.items())
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}_country_null' AS check_name, CAST(0 AS BIGINT) AS expected,\n"
+        f"       count(*) FILTER (WHERE country IS NULL) AS actual,\n"
+        f"       count(*) FILTER (WHERE country IS NULL) = 0 AS passed FROM {name}\n"
+        f"UNION ALL\n"
+        f"SELECT '{name}_not_empty', NULL, count(*), count(*) > 0 FROM {name}"
+        for name in _EPIDEMIC_OUTPUTS
+    )
+)

@@ -436,3 +436,8 @@ v AS (SELECT DISTINCT userId, sessionId,
 SELECT v.level, CAST(1 << (length(bin(s.n)) - 1) AS INTEGER) AS events_from, count(*) AS sessions,
        avg((s.l - s.f) / 60000.0) AS avg_minutes
 FROM s JOIN v USING (userId, sessionId) GROUP BY 1, 2"""
+
+DIM_ARTISTS_SQL = r"""
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       CAST(artist_latitude AS VARCHAR) AS latitude, CAST(artist_longitude AS VARCHAR) AS longitude
+FROM song_catalog WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL"""

@@ -24,6 +24,8 @@ SQL_CASES = [
     ("tweets_stage_merge", Q.TWEETS_STAGE_MERGE_SQL),
     ("tweet_length_check", Q.TWEET_LENGTH_CHECK_SQL),
     ("duplicate_key_report", Q.DUPLICATE_KEY_REPORT_SQL),
+    ("music_null_key_checks", Q.MUSIC_NULL_KEY_CHECKS_SQL),
+    ("epidemic_null_key_checks", Q.EPIDEMIC_NULL_KEY_CHECKS_SQL),
     ("lake_star_build", MQ.FACT_PLAYS_LAKE_SQL),
     ("hourly_star_load", MQ.FACT_PLAYS_HOURLY_SQL),
     ("case_interval_refresh", EQ.CASES_HISTORY_SQL),

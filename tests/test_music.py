@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows
 
 EXACT = [
     ("dim_songs", Q.DIM_SONGS_SQL),
+    ("dim_artists", Q.DIM_ARTISTS_SQL),
     ("dim_songs_hourly", Q.DIM_SONGS_HOURLY_SQL),
     ("dim_artists_hourly", Q.DIM_ARTISTS_HOURLY_SQL),
     ("fact_plays_lake", Q.FACT_PLAYS_LAKE_SQL),
