@@ -226,10 +226,17 @@ def listening_time_per_user_day(log: DataFrame) -> DataFrame:
     )
 
 
+# Item positions per bucket when a session's plays are put in order.
+SESSION_ITEMS_PER_BUCKET = 4096
+
+
 def song_transitions(log: DataFrame) -> DataFrame:
     """Consecutive play pairs within a (userId, sessionId), repeats counted once.
 
-    Sessions are short, so the window is partitioned by session.
+    Plays are ordered by item position (then artist and song). Sessions are
+    usually short, but the pairing runs in (session, position bucket)
+    partitions with carried bucket summaries, so even a session holding a
+    large share of all plays is spread over many tasks.
     """
     distinct_plays = (
         plays(log)
@@ -237,13 +244,19 @@ def song_transitions(log: DataFrame) -> DataFrame:
         .select("userId", "sessionId", "itemInSession", "artist", "song")
         .distinct()
     )
-    in_session = Window.partitionBy("userId", "sessionId").orderBy("itemInSession", "artist", "song")
-    return distinct_plays.select(
-        F.col("artist").alias("from_artist"),
-        F.col("song").alias("from_song"),
-        F.lead("artist").over(in_session).alias("to_artist"),
-        F.lead("song").over(in_session).alias("to_song"),
-    ).where(F.col("to_artist").isNotNull())
+    paired = previous_in_sequence(
+        distinct_plays,
+        ["userId", "sessionId"],
+        ["itemInSession", "artist", "song"],
+        F.floor(F.col("itemInSession") / SESSION_ITEMS_PER_BUCKET),
+        ["artist", "song"],
+    )
+    return paired.where(F.col("prev_artist").isNotNull()).select(
+        F.col("prev_artist").alias("from_artist"),
+        F.col("prev_song").alias("from_song"),
+        F.col("artist").alias("to_artist"),
+        F.col("song").alias("to_song"),
+    )
 
 
 def song_transition_counts(log: DataFrame) -> DataFrame:
