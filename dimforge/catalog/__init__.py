@@ -1 +1 @@
-"""Named queries, each a function of (spark, data_dir), with reference SQL."""
+"""Named queries, each a function of (spark, data_dir), with plain-SQL statements of their results."""

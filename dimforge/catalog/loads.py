@@ -162,7 +162,7 @@ def tweet_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.text_length_check(Sources(spark, data_dir).tweet_posts, audits.TWEET_TEXT_LIMITS)
 
 
-# --- Reference SQL -------------------------------------------------------------
+# --- The same results in plain SQL -----------------------------------------------
 
 PLAYS_FOR_RUN_DAY_SQL = r"""
 SELECT userId, sessionId, itemInSession, ts, artist, song, level, log_file FROM listen_log

@@ -172,7 +172,7 @@ def approx_daily_tweeters(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_daily_tweeters(Sources(spark, data_dir).tweet_posts)
 
 
-# --- Reference SQL -------------------------------------------------------------
+# --- The same results in plain SQL -----------------------------------------------
 
 # Whole-number rounding halves away from zero (DuckDB's round does so on doubles).
 # Calendar parts: hour, day, ISO week, month, year; weekday from isodow.

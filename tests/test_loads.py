@@ -35,7 +35,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,sql", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, sf001, duck001, name, sql):
+def test_matches_plain_sql(spark, sf001, duck001, name, sql):
     assert_same_rows(getattr(Q, name)(spark, sf001), duck001, sql)
 
 

@@ -45,7 +45,7 @@ EXACT = [
 
 
 @pytest.mark.parametrize("name,sql", EXACT, ids=[c[0] for c in EXACT])
-def test_matches_reference_sql(spark, sf001, duck001, name, sql):
+def test_matches_plain_sql(spark, sf001, duck001, name, sql):
     assert_same_rows(getattr(Q, name)(spark, sf001), duck001, sql)
 
 
