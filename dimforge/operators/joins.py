@@ -5,31 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.session import ensure_checkpoint_dir
+
 # Lookups above this many rows are joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 200_000
 
-# Size decisions already taken in this process: (plan hash, input files, bound) -> fits.
-_checked: dict[tuple[int, tuple[str, ...], int], bool] = {}
+# Lookups already checked in this process, by (application, plan hash, output
+# schema, input files, bound): the stored copy when it fitted, else None. The
+# plan hash ignores column names, so the schema is part of the key.
+_checked: dict[tuple[str, int, str, tuple[str, ...], int], DataFrame | None] = {}
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``).
+def _small_copy(df: DataFrame, max_rows: int) -> DataFrame | None:
+    """A stored copy of ``df`` if it has at most ``max_rows`` rows, else None.
 
-    The answer is remembered for the same plan over the same input files, so a
-    lookup used by several joins of a job is counted once. Rewriting a source
-    changes its file names and so triggers a new count.
+    One job stores at most ``max_rows + 1`` rows of the lookup under the
+    shared checkpoint folder; if the limit did not cut anything, that copy is
+    the whole lookup. Joins then read the copy instead of recomputing the
+    lookup's plan, and a lost executor cannot lose it. The answer is
+    remembered for the same plan over the same input files, so a lookup used
+    by several joins of a job is computed once; rewriting a source changes its
+    file names and so triggers a new check.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    spark = df.sparkSession
+    key = (
+        spark.sparkContext.applicationId,
+        df.semanticHash(),
+        df.schema.json(),
+        tuple(sorted(df.inputFiles())),
+        max_rows,
+    )
     if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+        ensure_checkpoint_dir(spark)
+        stored = df.limit(max_rows + 1).checkpoint(eager=True)
+        _checked[key] = stored if stored.count() <= max_rows else None
     return _checked[key]
 
 
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (computes at most ``max_rows + 1``)."""
+    return _small_copy(df, max_rows) is not None
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    Beyond the bound the frame is returned unmarked, so the join falls back to
-    a shuffle join that adaptive execution may still turn into a broadcast at
-    run time.
+    A lookup within the bound is returned as its stored copy, so its plan runs
+    once however many joins use it. Beyond the bound the frame is returned
+    unmarked, so the join falls back to a shuffle join that adaptive execution
+    may still turn into a broadcast at run time.
     """
-    return F.broadcast(df) if fits(df, max_rows) else df
+    small = _small_copy(df, max_rows)
+    return F.broadcast(small) if small is not None else df

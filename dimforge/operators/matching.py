@@ -158,30 +158,28 @@ def attribute_posts_to_countries(
         .distinct()
     )
 
-    located = posts.where(F.col(location_col).isNotNull()).select(
+    # Substring hits are found on the distinct texts of the country field only
+    # and enter the lookup as position 3, keyed by the whole field.
+    name_lookup = resolved.select("place_country", "country", "country_code").distinct()
+    hits = substring_pairs(posts, country_col, named, "country").select(
+        F.col("text").alias("_token"), F.col("name").alias("place_country")
+    )
+    substring_lookup = hits.join(bounded_broadcast(name_lookup), "place_country").select(
+        F.lit(3).alias("_pos"), "_token", "country", "country_code"
+    )
+    lookup = token_lookup.unionByName(substring_lookup).distinct()
+
+    # One pass over the posts: both location tokens and the country field are
+    # matched in a single join, so the wide post columns are read once.
+    keyed = posts.select(
         *carry,
         F.explode(
             F.array(
                 F.struct(F.lit(1).alias("_pos"), split_token(location_col, 1).alias("_token")),
                 F.struct(F.lit(2).alias("_pos"), split_token(location_col, 2).alias("_token")),
+                F.struct(F.lit(3).alias("_pos"), F.col(country_col).alias("_token")),
             )
         ).alias("_t"),
-    ).select(*carry, "_t._pos", "_t._token")
-    by_token = located.join(bounded_broadcast(token_lookup), ["_pos", "_token"]).select(
-        "country", "country_code", *carry
-    )
-
-    name_lookup = resolved.select("place_country", "country", "country_code").distinct()
-    hits = substring_pairs(posts, country_col, named, "country").select(
-        F.col("text").alias("_post_country"), F.col("name").alias("place_country")
-    )
-    hit_names = hits.join(bounded_broadcast(name_lookup), "place_country").select(
-        "_post_country", "country", "country_code"
-    ).distinct()
-    by_substring = (
-        posts.where(F.col(country_col).isNotNull())
-        .select(F.col(country_col).alias("_post_country"), *carry)
-        .join(hit_names, "_post_country")
-        .select("country", "country_code", *carry)
-    )
-    return by_token.unionByName(by_substring).distinct()
+    ).select(*carry, "_t._pos", "_t._token").where(F.col("_token").isNotNull())
+    matched = keyed.join(bounded_broadcast(lookup), ["_pos", "_token"]).select("country", "country_code", *carry)
+    return matched.distinct()

@@ -15,6 +15,7 @@ never clean up or overwrite each other's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,17 +50,28 @@ def apply_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Folders taken for sessions in local mode that name no checkpoint folder, by application.
+_local_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a machine-local fallback would lose
-    data when an executor goes away.
+    On a cluster it must be set: a machine-local fallback would lose data
+    when an executor goes away, so the call raises. In local mode, where this
+    machine is the whole cluster, a session without the setting gets a fresh
+    temporary folder of its own.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        app = spark.sparkContext.applicationId
+        if app not in _local_roots:
+            _local_roots[app] = tempfile.mkdtemp(prefix="run-")
+        root = _local_roots[app]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for intermediate tables"
