@@ -6,11 +6,13 @@ import os
 import uuid
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.text import blank_to_null
 from dimforge.sources.files import (
+    ErrorBudgetExceeded,
     normalise_text,
     read_csv_text,
     read_json_by_name,
@@ -109,3 +111,43 @@ def test_templated_paths_fill_each_day():
         "log/2024/02/2024-02-29-events.json",
         "log/2024/03/2024-03-01-events.json",
     ]
+
+
+def test_csv_dirty_fields(spark, scratch):
+    folder = _folder(scratch, "dirty-csv")
+    os.makedirs(folder)
+    # A made-up export: quoted newline, doubled quote, blank line, empty quoted
+    # field, spaces only, a NUL marker and one byte that is not UTF-8.
+    content = (
+        b'id,text\n'
+        b'1,"two\nlines"\n'
+        b'2,"say ""hi"""\n'
+        b'\n'
+        b'3,""\n'
+        b'4,"   "\n'
+        b'5,\\N\n'
+        b'6,caf\xff\n'
+    )
+    with open(os.path.join(folder, "part.csv"), "wb") as f:
+        f.write(content)
+    raw = read_csv_text(spark, folder, ["id", "text"], multiline=True)
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("text", T.StringType())])
+    rows = {r.id: (r.text, r._reject_reason) for r in stage_typed(raw, schema).collect()}
+    assert rows == {
+        1: ("two\nlines", None),
+        2: ('say "hi"', None),
+        3: (None, None),
+        4: (None, None),
+        5: (None, None),
+        6: ("caf?", None),
+    }
+
+
+def test_error_budget_allows_up_to_the_limit(spark, scratch):
+    # Made-up rows with unreadable numbers.
+    raw = spark.createDataFrame([("1",), ("x",), ("2",), ("y",)], "n string")
+    schema = T.StructType([T.StructField("n", T.IntegerType())])
+    one_bad = split_by_budget(stage_typed(raw.where("n != 'y'"), schema), max_errors=1)
+    assert (one_bad.rejects, one_bad.accepted.count()) == (1, 2)
+    with pytest.raises(ErrorBudgetExceeded):
+        split_by_budget(stage_typed(raw, schema), max_errors=1)
