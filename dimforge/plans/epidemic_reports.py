@@ -307,3 +307,49 @@ def reporting_regions_daily(cases: DataFrame, codes: DataFrame) -> DataFrame:
         ).alias("regions"),
         F.count("confirmed").alias("confirmed_rows"),
     )
+
+
+def case_region_dropouts(cases: DataFrame, codes: DataFrame) -> DataFrame:
+    """Regions whose reports end before their country's last reported day, with their last counts.
+
+    Countries and dates are read as for the case history; a NULL or blank
+    state is the country-level region. A region's last counts are the
+    greatest confirmed, deaths and recovered reported on its last day, so
+    repeated and restated rows count once. A country total that falls
+    because a region stopped reporting shows up here, not as a correction.
+    """
+    rows = cases.select(
+        blank_to_null("state").alias("region"),
+        blank_to_null("country").alias("country"),
+        blank_to_null("date_of_record").alias("date_text"),
+        "confirmed",
+        "deaths",
+        "recovered",
+    ).where(F.col("country").isNotNull() & F.col("date_text").isNotNull())
+    dated = rows.withColumn("reported_date", parse_report_date("date_text")).where(
+        F.col("reported_date").isNotNull()
+    )
+    resolved = resolve_country_text(
+        dated.select("region", "country", "reported_date", "confirmed", "deaths", "recovered"), "country", codes
+    )
+    daily = resolved.groupBy("country", "country_code", "region", "reported_date").agg(
+        F.max("confirmed").alias("confirmed"), F.max("deaths").alias("deaths"), F.max("recovered").alias("recovered")
+    )
+    last = daily.groupBy("country", "country_code", "region").agg(
+        F.max(F.struct("reported_date", "confirmed", "deaths", "recovered")).alias("_last")
+    )
+    country_last = daily.groupBy("country", "country_code").agg(F.max("reported_date").alias("country_last_date"))
+    joined = last.join(
+        country_last,
+        last["country"].eqNullSafe(country_last["country"]) & last["country_code"].eqNullSafe(country_last["country_code"]),
+    ).select(last["country"], last["country_code"], "region", "_last", "country_last_date")
+    return joined.where(F.col("_last.reported_date") < F.col("country_last_date")).select(
+        "country",
+        "country_code",
+        "region",
+        F.col("_last.reported_date").alias("last_reported_date"),
+        "country_last_date",
+        F.col("_last.confirmed").alias("confirmed"),
+        F.col("_last.deaths").alias("deaths"),
+        F.col("_last.recovered").alias("recovered"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from dimforge.plans import epidemic as E
+from dimforge.plans import epidemic_reports as R
 from dimforge.plans import music as M
 from dimforge.tables import BED_RATES, CASE_REPORTS, COUNTRY_CODES, GEO_PLACES, LISTEN_LOG, POPULATION_COUNTS
 from dimforge.tables import SONG_CATALOG, TWEET_POSTS
@@ -223,3 +224,26 @@ def test_summary_deltas_ratios_and_share(spark):
     assert niger.new_confirmed_cases_from_previous_day is None
     assert niger.percentage_tweets_per_sample == 33.0
     assert (us.rank_by_confirmed_cases, niger.rank_by_confirmed_cases) == (1, 2)
+
+
+def test_region_dropouts_report_regions_that_stop_early(spark):
+    def case(state, day, confirmed):
+        return dict(state=state, country="USA", date_of_record=day, confirmed=confirmed, deaths=0, recovered=0,
+                    lat=0.0, long=0.0)
+
+    cases = _frame(
+        spark,
+        CASE_REPORTS,
+        [
+            case("North", "5/1/20", 10),
+            case("North", "5/2/20", 12),
+            case("North", "5/2/20", 12),   # repeated delivery
+            case("North", "5/2/20", 11),   # restated lower: the greatest counts
+            case("South", "5/1/20", 5),
+            case("South", "5/3/20", 9),
+            case("  ", "5/3/20", 1),       # blank state: the country-level region
+        ],
+    )
+    rows = [(r.region, r.last_reported_date, r.country_last_date, r.confirmed)
+            for r in R.case_region_dropouts(cases, _codes(spark)).collect()]
+    assert rows == [("North", dt.date(2020, 5, 2), dt.date(2020, 5, 3), 12)]
