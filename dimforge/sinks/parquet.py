@@ -87,7 +87,12 @@ class TableStore:
         self.created.add(name)
         self.schemas[name] = schema
 
-    def write(self, name: str, df: DataFrame, mode: str, partition_by: list[str] | None = None) -> DataFrame:
+    def write(
+        self, name: str, df: DataFrame | str, mode: str, partition_by: list[str] | None = None
+    ) -> DataFrame:
+        """Load ``df`` (a DataFrame, or Spark SQL text over the session's views) into table ``name``."""
+        if isinstance(df, str):
+            df = self.spark.sql(df)
         write_table(df, self.path(name), mode, partition_by)
         self.created.add(name)
         self.schemas[name] = df.schema

@@ -14,7 +14,9 @@ from dimforge.catalog import epidemic as EQ
 from dimforge.catalog import loads as Q
 from dimforge.catalog import music as MQ
 from dimforge.operators.quality import ChecksFailed
+from dimforge.sinks.parquet import TableStore
 from dimforge.sources.files import ErrorBudgetExceeded
+from dimforge.tables import read_table
 from tests.compare import assert_same_rows, rows_of_spark
 
 SQL_CASES = [
@@ -195,3 +197,14 @@ def test_duplicate_key_report_finds_repeated_keys(spark, sf001):
     users = MQ.dim_users_hourly(spark, sf001)
     expected = users.groupBy("user_id").count().where("count > 1").count()
     assert len([r for r in rows if r.table_name == "dim_users_hourly"]) == expected
+
+
+def test_store_loads_sql_text_in_both_modes(spark, sf001):
+    read_table(spark, sf001, "bed_rates").createOrReplaceTempView("bed_rates_view")
+    store = TableStore.for_run(spark, "sql-load")
+    sql = "SELECT country_code, year FROM bed_rates_view WHERE year = 2018"
+    first = store.write("beds_2018", sql, "replace").count()
+    assert store.write("beds_2018", sql, "append").count() == 2 * first
+    assert store.write("beds_2018", sql, "replace").count() == first
+    with pytest.raises(ValueError):
+        store.write("beds_2018", sql, "upsert")
