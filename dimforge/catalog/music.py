@@ -160,6 +160,10 @@ def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.session_length_histogram(Sources(spark, data_dir).listen_log)
 
 
+def weekly_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.weekly_level_changes(Sources(spark, data_dir).listen_log)
+
+
 def approx_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_listeners_per_song(Sources(spark, data_dir).listen_log)
 
@@ -441,3 +445,9 @@ DIM_ARTISTS_SQL = r"""
 SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
        CAST(artist_latitude AS VARCHAR) AS latitude, CAST(artist_longitude AS VARCHAR) AS longitude
 FROM song_catalog WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL"""
+
+WEEKLY_LEVEL_CHANGES_SQL = f"""
+WITH h AS ({USER_LEVEL_HISTORY_SQL}),
+t AS (SELECT level, valid_from, lag(level) OVER (PARTITION BY userId ORDER BY valid_from) AS from_level FROM h)
+SELECT CAST(date_trunc('week', valid_from) AS DATE) AS week_start, from_level, level AS to_level, count(*) AS changes
+FROM t WHERE from_level IS NOT NULL GROUP BY 1, 2, 3"""

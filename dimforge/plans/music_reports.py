@@ -470,3 +470,25 @@ def session_length_histogram(log: DataFrame) -> DataFrame:
             F.avg((F.col("_end") - F.col("_start")) / 60000.0).alias("avg_minutes"),
         )
     )
+
+
+def weekly_level_changes(log: DataFrame) -> DataFrame:
+    """Per week (Monday, UTC) and pair of levels, how many listeners changed subscription level.
+
+    A change is the start of any level period but a listener's first, as
+    :func:`user_level_history` defines the periods; it is counted in the week
+    the new period starts. Periods are a handful of rows per listener, so the
+    window that pairs each period with the previous one is small.
+    """
+    periods = user_level_history(log).select("userId", "level", "valid_from")
+    previous = F.lag("level").over(Window.partitionBy("userId").orderBy("valid_from"))
+    return (
+        periods.withColumn("from_level", previous)
+        .where(F.col("from_level").isNotNull())
+        .groupBy(
+            F.to_date(F.date_trunc("week", "valid_from")).alias("week_start"),
+            "from_level",
+            F.col("level").alias("to_level"),
+        )
+        .agg(F.count(F.lit(1)).alias("changes"))
+    )

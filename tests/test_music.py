@@ -41,6 +41,7 @@ EXACT = [
     ("user_agent_switches", Q.USER_AGENT_SWITCHES_SQL),
     ("artist_name_variants", Q.ARTIST_NAME_VARIANTS_SQL),
     ("session_length_histogram", Q.SESSION_LENGTH_HISTOGRAM_SQL),
+    ("weekly_level_changes", Q.WEEKLY_LEVEL_CHANGES_SQL),
 ]
 
 

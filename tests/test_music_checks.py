@@ -95,3 +95,20 @@ def test_session_length_histogram_size_classes(spark):
     log = spark.createDataFrame(rows, LISTEN_LOG)
     got = {(r.level, r.events_from): (r.sessions, r.avg_minutes) for r in R.session_length_histogram(log).collect()}
     assert got == {("free", 1): (1, 0.0), ("free", 2): (1, 2.0), ("paid", 4): (1, 3.0), ("paid", 8): (1, 7.0)}
+
+
+def test_weekly_level_changes_count_each_new_period(spark):
+    week = 7 * 86_400_000
+    rows = [
+        _event("1", "A", DAY),                 # 2024-03-01, a Friday: week of 2024-02-26
+        _event("1", "A", DAY + week),          # up to paid in the week of 2024-03-04
+        _event("1", "A", DAY + 2 * week),      # back to free a week later
+        _event("2", "A", DAY + week),          # paid from the start: no change
+    ]
+    levels = ["free", "paid", "free", "paid"]
+    log = spark.createDataFrame(
+        [tuple(level if n == "level" else v for n, v in zip(LISTEN_LOG.fieldNames(), r)) for r, level in zip(rows, levels)],
+        LISTEN_LOG,
+    )
+    got = sorted((str(r.week_start), r.from_level, r.to_level, r.changes) for r in R.weekly_level_changes(log).collect())
+    assert got == [("2024-03-04", "free", "paid", 1), ("2024-03-11", "paid", "free", 1)]
