@@ -158,3 +158,33 @@ def gap_sessions(
     numbered = number_runs(flagged, [key], [ts_ms], "_start", "session_no")
     return numbered.drop(f"prev_{ts_ms}", "_start", "_bucket")
 
+
+
+def gap_session_spans(df: DataFrame, key: str, ts_ms: str, gap_ms: int) -> DataFrame:
+    """One row per session of each key: ``session_start_ms``, ``session_end_ms`` and ``events``.
+
+    A new session starts after a gap above ``gap_ms``. Rows in the same
+    half-open bucket of ``gap_ms`` are less than ``gap_ms`` apart and so always
+    share a session: they are first reduced to one span per (key, bucket) by
+    an aggregate that combines map-side, and only the spans are put in time
+    order per key. A key then has at most one span per bucket (48 a day for a
+    30-minute gap) however many rows it holds. Rows with a NULL time must be
+    removed first.
+    """
+    spans = df.groupBy(key, F.floor(F.col(ts_ms) / gap_ms).alias("_bucket")).agg(
+        F.min(ts_ms).alias("_start"), F.max(ts_ms).alias("_end"), F.count(F.lit(1)).alias("_n")
+    )
+    # Buckets are disjoint and rise with time, so the previous span ends last.
+    by_start = Window.partitionBy(key).orderBy("_start")
+    previous_end = F.lag("_end").over(by_start)
+    flagged = spans.withColumn(
+        "_new", (previous_end.isNull() | (F.col("_start") - previous_end > gap_ms)).cast("long")
+    )
+    numbered = flagged.withColumn(
+        "_session", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy(key, "_session").agg(
+        F.min("_start").alias("session_start_ms"),
+        F.max("_end").alias("session_end_ms"),
+        F.sum("_n").alias("events"),
+    ).drop("_session")

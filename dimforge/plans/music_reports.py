@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import epoch_ms_to_timestamp, safe_ratio, utc_date_of_ms, utc_date_of_timestamp, utc_hour_of_ms
 from dimforge.operators.joins import bounded_broadcast
-from dimforge.operators.windows import HOUR_MS, gap_sessions, number_runs, previous_in_sequence, top_k_with_ties
+from dimforge.operators.windows import (
+    HOUR_MS,
+    gap_session_spans,
+    number_runs,
+    previous_in_sequence,
+    top_k_with_ties,
+)
 from dimforge.plans.music import CATALOGUE_BROADCAST_ROWS, PLAY_PAGE, plays
 
 SESSION_GAP_MS = 30 * 60 * 1000
@@ -119,16 +125,12 @@ def _user_events(log: DataFrame) -> DataFrame:
 
 def inactivity_sessions(log: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions re-derived from event times: a gap above ``gap_ms`` starts a new one."""
-    numbered = gap_sessions(_user_events(log).select("userId", "ts"), "userId", "ts", gap_ms)
-    return (
-        numbered.groupBy("userId", "session_no")
-        .agg(F.min("ts").alias("_start"), F.max("ts").alias("_end"), F.count(F.lit(1)).alias("events"))
-        .select(
-            "userId",
-            epoch_ms_to_timestamp("_start").alias("session_start"),
-            epoch_ms_to_timestamp("_end").alias("session_end"),
-            "events",
-        )
+    spans = gap_session_spans(_user_events(log).select("userId", "ts"), "userId", "ts", gap_ms)
+    return spans.select(
+        "userId",
+        epoch_ms_to_timestamp("session_start_ms").alias("session_start"),
+        epoch_ms_to_timestamp("session_end_ms").alias("session_end"),
+        "events",
     )
 
 

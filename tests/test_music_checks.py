@@ -112,3 +112,13 @@ def test_weekly_level_changes_count_each_new_period(spark):
     )
     got = sorted((str(r.week_start), r.from_level, r.to_level, r.changes) for r in R.weekly_level_changes(log).collect())
     assert got == [("2024-03-04", "free", "paid", 1), ("2024-03-11", "paid", "free", 1)]
+
+
+def test_inactivity_sessions_across_bucket_borders(spark):
+    minute = 60_000
+    times = [0, 29 * minute, 59 * minute, 90 * minute, 90 * minute]  # gaps 29, 30 (continues), 31, 0
+    log = spark.createDataFrame([_event("1", "A", DAY + t) for t in times] + [_event("", "A", DAY)], LISTEN_LOG)
+    got = sorted(
+        ((r.session_end - r.session_start).total_seconds() / 60, r.events) for r in R.inactivity_sessions(log).collect()
+    )
+    assert got == [(0.0, 2), (59.0, 3)]
