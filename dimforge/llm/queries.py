@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.repeated_passages import remove_repeated_passages
+from dimforge.llm.similar_documents import similar_documents
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,3 +21,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_passages(table(spark, data_dir, "documents"), width=20)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["first"])
     return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of its distinct 5-word shingles and the group of documents that it is linked with."""
+    return similar_documents(table(spark, data_dir, "documents"), width=5, percent=75)
