@@ -8,8 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.benchmark_overlap import benchmark_overlaps
+from dimforge.llm.line_rules import judge_lines
 from dimforge.llm.repeated_passages import remove_repeated_passages
+from dimforge.llm.sharding import even_tree, grown_tree, number_rows, placed
 from dimforge.llm.similar_documents import similar_documents
+from dimforge.llm.source_mixing import mix_sources
+from dimforge.llm.words import words
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,4 +30,36 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its distinct 5-word shingles and the group of documents that it is linked with."""
-    return similar_documents(table(spark, data_dir, "documents"), width=5, percent=75)
+    return similar_documents(table(spark, data_dir, "documents"), width=5, percent=75).drop("text_hash")
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the measures of its lines and words and whether it is kept."""
+    judged = judge_lines(table(spark, data_dir, "documents")).select("doc_id", "quality.*")
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it contains a benchmark item, and which one fits best."""
+    docs = table(spark, data_dir, "documents")
+    found = benchmark_overlaps(docs, table(spark, data_dir, "benchmark"))
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    return keyed.join(found, "text_hash", "left").select("doc_id", F.col("item").isNotNull().alias("contaminated"), F.col("item").alias("item_id"), "matched", "compared")
+
+
+def weighted_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words a mix takes that weighs sources 3, 1, 2 and has half as many words again."""
+    docs = table(spark, data_dir, "documents")
+    mixed = mix_sources(docs, F.size(words(F.col("text"))), F.xxhash64("doc_id", "text"), weights=(3, 1, 2), total_percent=150, max_repeat=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its place in one of 16 shards, and its shard if there were one more."""
+    text = F.coalesce("text", F.lit(""))
+    key, tree = F.xxhash64("doc_id"), even_tree(16)
+    rows = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), placed(key, tree).alias("shard"), placed(key, grown_tree(tree, 16)).alias("grown_shard")
+    )
+    numbered = number_rows(rows, "shard", F.xxhash64("doc_id", "text_crc32", "size"))
+    return numbered.select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 PACKED = "part int, settled boolean, hashes binary, owners binary, counts binary"
-BATCH_HASHES = 2_000_000
+BATCH_HASHES = 1_000_000
 NOBODY = np.iinfo(np.int64).min
 
 Held = tuple[np.ndarray, np.ndarray]

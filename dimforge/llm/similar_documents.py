@@ -30,6 +30,7 @@ from dimforge.llm.components import components
 from dimforge.llm.shared_hashes import deal, first_of_runs
 from dimforge.llm.storage import stored
 from dimforge.llm.word_hashes import byte_codes, mixed, slices, window_hashes, word_hashes, word_spans
+from dimforge.llm.words import unused
 
 BLOCK = 128
 COLUMNS = 4096
@@ -88,10 +89,9 @@ def links_in(sizes: np.ndarray, counts: np.ndarray, hashes: np.ndarray, sides: n
     overlap = np.zeros((count, count), np.float32)
     for low in range(0, len(known), COLUMNS):
         a, b = np.searchsorted(column, (low, low + COLUMNS))
-        if a < b:
-            matrix = np.zeros((count, COLUMNS), np.float32)
-            matrix[of[a:b], column[a:b] - low] = 1
-            overlap += matrix @ matrix.T
+        matrix = np.zeros((count, min(COLUMNS, len(known) - low)), np.float32)
+        matrix[of[a:b], column[a:b] - low] = 1
+        overlap += matrix @ matrix.T
     linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
     np.fill_diagonal(linked, True)
     while True:
@@ -105,18 +105,33 @@ def links_in(sizes: np.ndarray, counts: np.ndarray, hashes: np.ndarray, sides: n
 def meet(sets: DataFrame, blocks: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect what is linked in every pair of blocks."""
 
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        hashes = rows.column("hashes").combine_chunks()
-        ids = rows.column("set_id").to_numpy()
-        label = links_in(rows.column("n").to_numpy(), np.diff(hashes.offsets.to_numpy()), hashes.flatten().to_numpy(), rows.column("side").to_numpy(), percent)
-        moved = label != np.arange(len(ids))
-        return pa.table({"a": ids[moved], "b": ids[label[moved]]})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch]).combine_chunks()
+            pair = np.flatnonzero(first_of_runs(rows["left"].to_numpy(), rows["right"].to_numpy()))
+            yield from found(rows, pair)
+            rest = rows.slice(int(pair[-1]))  # the last pair may go on in the next batch
+        if rest is not None:
+            yield from found(rest, np.array([0, len(rest)]))
+
+    def found(rows: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Links within each run of rows between two cuts."""
+        hashes = rows["hashes"].combine_chunks()
+        ids, sizes, sides = (rows[name].to_numpy() for name in ("set_id", "n", "side"))
+        ends = np.append(0, np.cumsum(hashes.value_lengths().to_numpy()))
+        values = hashes.flatten().to_numpy()
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            label = links_in(sizes[a:b], np.diff(ends[a : b + 1]), values[ends[a] : ends[b]], sides[a:b], percent)
+            moved = label != np.arange(b - a)
+            if moved.any():
+                yield pa.record_batch([pa.array(ids[a:b][moved]), pa.array(ids[a:b][label[moved]])], ["a", "b"])
 
     left = pairs.select("left", "right", F.col("left").alias("block"), F.lit(0).alias("side"))
     right = pairs.where("left != right").select("left", "right", F.col("right").alias("block"), F.lit(1).alias("side"))
     members = left.unionByName(right).join(blocks.select("block", "set_id"), "block").join(sets, "set_id")
-    return members.select("left", "right", "side", "set_id", "n", "hashes").groupBy("left", "right").applyInArrow(compare, "a long, b long")
+    dealt = members.select("left", "right", "side", "set_id", "n", "hashes").repartition("left", "right").sortWithinPartitions("left", "right")
+    return stored(dealt.mapInArrow(compare, "a long, b long"), "links")
 
 
 def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
@@ -142,8 +157,7 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     blocks = blocks_of(rare, "group")
     own = blocks.select(F.col("block").alias("left"), F.col("block").alias("right"))
     heads = blocks.select(F.col("head").alias("left"), F.col("block").alias("right"))
-    links = stored(meet(sets, blocks, own.unionByName(heads).distinct(), percent), "links")
-
+    links = meet(sets, blocks, own.unionByName(heads).distinct(), percent)
     found = components(links)
     rare = rare.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     alone = F.col("component") == F.col("set_id")
@@ -158,7 +172,7 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
-    """One row for each row of `docs`: its id, n_shingles and component_id.
+    """One row for each row of `docs`: its id, n_shingles, component_id and text_hash, ``xxhash64`` of the text.
 
     Words are compared with A-Z as a-z. component_id is the smallest id that
     links reach, the row's own included. A text with fewer than `width`
@@ -167,12 +181,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     chosen, unless a component has no other.
     """
     codes = byte_codes(fold_case=True)
-    docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, sizes, ids, _ in shingle_sets(batch.column("text"), width, codes):
-                yield pa.record_batch([batch.column("id").slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(ids, mask=sizes == 0)], ["id", "n", "set_id"])
+                columns = [batch.column("id").slice(row, len(sizes)), batch.column("text_hash").slice(row, len(sizes)), pa.array(sizes, pa.int64()), pa.array(ids, mask=sizes == 0)]
+                yield pa.record_batch(columns, ["id", "text_hash", "n", "set_id"])
 
     def held(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for _, sizes, ids, hashes in shingle_sets(batch.column("text"), width, codes):
@@ -185,11 +200,28 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def shared(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
         return several_owners(hashes, owners)[1]
 
-    members = stored(docs.mapInArrow(describe, f"id {dict(docs.dtypes)['id']}, n long, set_id long"), "shingle-sets")
+    members = stored(docs.mapInArrow(describe, f"id {dict(docs.dtypes)['id']}, text_hash long, n long, set_id long"), "shingle-sets")
     sizes = members.where("n > 0").groupBy("set_id").agg(F.first("n").alias("n"))
     common = deal(docs.select("text"), held, settle, shared, "set_id long, hash long").groupBy("set_id").agg(F.collect_set("hash").alias("hashes"))
     sets = stored(common.join(sizes, "set_id").where(100 * F.size("hashes") >= percent * F.col("n")), "candidate-sets")
 
     found = members.join(linked_sets(sets, percent).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = found.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
-    return found.join(least, "component", "left").select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
+    return found.join(least, "component", "left").select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"), "text_hash")
+
+
+def keep_one_of_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
+    """`docs` with one row of each group of linked documents, the one with the smallest id.
+
+    Of equal rows one stays. Rows that share an id but no similar text are told apart. Rows
+    without an id stay only where no row of their group has one, one for each different text.
+    Texts without a word are in no group and stay.
+    """
+    groups = similar_documents(docs, doc_id, text, width, percent).withColumnRenamed(doc_id, "id")
+    rows = stored(groups.groupBy("id", "text_hash").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id")), "groups")
+    # Most documents are neither copies nor repeated: what is looked up is only the others.
+    first, other = F.col("id").eqNullSafe(F.col("component_id")), unused(docs, "other")
+    others = rows.where((F.col("rows") > 1) | ~first).select(F.struct("id", "text_hash", first.alias("first")).alias(other))
+    same = F.col(doc_id).eqNullSafe(F.col(other)["id"]) & (F.xxhash64(F.col(text)) == F.col(other)["text_hash"])
+    repeated = docs.join(others.where(F.col(other)["first"]), same, "left_semi").dropDuplicates([doc_id, text])
+    return docs.join(others, same, "left_anti").unionByName(repeated)

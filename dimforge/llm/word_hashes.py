@@ -7,7 +7,7 @@ through a bit mixer, so that structured words do not cancel out. Equal runs
 have equal hashes on every machine. Two given different runs share a hash with
 a probability of about 2**-64.
 
-Numpy works on the column's own buffers, in slices of a few megabytes, so that
+Numpy works on the column's own buffers, in slices of about a megabyte, so that
 memory does not depend on the number of rows.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from dimforge.llm import similar_documents as module
-from dimforge.llm.similar_documents import similar_documents
+from dimforge.llm.similar_documents import keep_one_of_similar, similar_documents
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -38,7 +38,7 @@ def brute_force(rows, width=5, percent=75):
 
 
 def grouped(spark, rows):
-    return sorted((tuple(r) for r in similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()), key=str)
+    return sorted((tuple(r)[:3] for r in similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()), key=str)
 
 
 def edited(rng, words, edits):
@@ -56,7 +56,7 @@ def test_matches_all_pairs(spark, monkeypatch, block):
     rows = []
     for family in range(6):
         base = [f"w{rng.randrange(200)}" for _ in range(60 + 20 * family)]
-        rows += [(len(rows) + 100 * family, edited(rng, base, rng.randrange(0, 5 + 4 * family)), None) for _ in range(25)]
+        rows += [(k + 100 * family, edited(rng, base, rng.randrange(0, 5 + 4 * family)), None) for k in range(25)]
     notice = " ".join(f"n{i}" for i in range(30))
     rows += [(5000 + i, notice + " " + " ".join(f"u{i}x{k}" for k in range(i)), None) for i in range(20)]
     expected = brute_force(rows)
@@ -72,3 +72,10 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = "a b c d e f g h"
+    rows = [(5, text, None), (3, text.upper(), "x"), (3, text.upper(), "x"), (None, text, None), (7, "other words", None), (8, None, None), (8, "", None), (7, "other words", None)]
+    kept = keep_one_of_similar(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((tuple(r) for r in kept), key=str) == sorted([(3, text.upper(), "x"), (7, "other words", None), (8, None, None), (8, "", None)], key=str)
