@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.benchmark_overlap import benchmark_overlaps
+from dimforge.llm.html_text import extract_text
 from dimforge.llm.line_rules import judge_lines
 from dimforge.llm.repeated_passages import remove_repeated_passages
 from dimforge.llm.sharding import even_tree, grown_tree, number_rows, placed
 from dimforge.llm.similar_documents import similar_documents
 from dimforge.llm.source_mixing import mix_sources
+from dimforge.llm.toxicity import held_out, learn_grammar, toxicity
 from dimforge.llm.words import words
 
 
@@ -63,3 +65,17 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     numbered = number_rows(rows, "shard", F.xxhash64("doc_id", "text_crc32", "size"))
     return numbered.select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), "grown_shard")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how likely its text is toxic; a fifth of the labels is held out from learning."""
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    scored = toxicity(docs.select("doc_id", "text"), learn_grammar(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its main text."""
+    pages = extract_text(table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
