@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions import canonical_fallback, split_token
-from dimforge.operators.joins import bounded_broadcast
+
+
+#: Characters of a name that select the texts it is compared with.
+PREFIX = 3
 
 
 def alias_rows(lookup: DataFrame, alias_columns: list[str], keep: list[str]) -> DataFrame:
@@ -48,7 +51,7 @@ def resolve_country_text(
         F.col("country").alias("_canon"),
         F.col("alpha_3_code").alias("_code"),
     )
-    joined = df.join(bounded_broadcast(aliases), F.col(text_col) == F.col("_alias"), "left")
+    joined = df.join(aliases, F.col(text_col) == F.col("_alias"), "left")
     others = [c for c in df.columns if c not in (out_country, out_code, text_col)]
     return joined.select(
         *others,
@@ -61,16 +64,24 @@ def resolve_country_text(
 def substring_pairs(texts: DataFrame, text_col: str, names: DataFrame, name_col: str) -> DataFrame:
     """Pairs ``(text, name)`` where the text contains the name, case-sensitively.
 
-    Containment has no hash key, so this is a nested-loop join. It runs on
-    distinct texts against the distinct names of a bounded lookup, which is
-    broadcast after a size check; the caller joins the pairs back by text.
+    A name can only start where the text has the name's first characters, so
+    each distinct text is exploded into the runs of up to PREFIX characters at
+    all of its positions and joined on equality; only those pairs are then
+    compared in full.
     """
-    distinct_texts = texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
-    distinct_names = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    return distinct_texts.join(
-        bounded_broadcast(distinct_names),
-        F.instr(F.col("text"), F.col("name")) > 0,
-        "inner",
+    text = texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
+    name = names.select(F.col(name_col).alias("name")).where(F.col("name").isNotNull()).distinct()
+
+    def runs(size: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1))), lambda i: F.substring("text", i, F.lit(size)))
+
+    starts = F.array_distinct(F.concat(F.array(F.lit("")), *map(runs, range(1, PREFIX + 1))))
+    keyed = text.select("text", F.explode(starts).alias("_start"))
+    return (
+        keyed.join(name.withColumn("_start", F.substring("name", 1, PREFIX)), "_start")
+        .where(F.contains("text", "name"))
+        .select("text", "name")
+        .distinct()
     )
 
 
@@ -164,7 +175,7 @@ def attribute_posts_to_countries(
     hits = substring_pairs(posts, country_col, named, "country").select(
         F.col("text").alias("_token"), F.col("name").alias("place_country")
     )
-    substring_lookup = hits.join(bounded_broadcast(name_lookup), "place_country").select(
+    substring_lookup = hits.join(name_lookup, "place_country").select(
         F.lit(3).alias("_pos"), "_token", "country", "country_code"
     )
     lookup = token_lookup.unionByName(substring_lookup).distinct()
@@ -181,5 +192,5 @@ def attribute_posts_to_countries(
             )
         ).alias("_t"),
     ).select(*carry, "_t._pos", "_t._token").where(F.col("_token").isNotNull())
-    matched = keyed.join(bounded_broadcast(lookup), ["_pos", "_token"]).select("country", "country_code", *carry)
+    matched = keyed.join(lookup, ["_pos", "_token"]).select("country", "country_code", *carry)
     return matched.distinct()

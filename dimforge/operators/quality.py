@@ -14,12 +14,17 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 REPORT_SCHEMA = "check_name string, expected bigint, actual bigint, passed boolean"
 
 
 class ChecksFailed(AssertionError):
-    """Raised once when one or more checks fail."""
+    """Raised once when one or more checks fail; ``report`` has the results of all of them."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
 
 @dataclass(frozen=True)
@@ -33,14 +38,14 @@ class Check:
 
     name: str
     query: str | DataFrame
-    expected: int | None = 0
+    expected: int | float | str | None = 0
 
 
-def _actual(spark: SparkSession, query: str | DataFrame) -> DataFrame:
-    """Exactly one row: the first cell of the query, NULL when it has no rows."""
+def _first_value(spark: SparkSession, query: str | DataFrame) -> DataFrame:
+    """Exactly one row: the first cell of the query in its own type, NULL when it has no rows."""
     df = spark.sql(query) if isinstance(query, str) else query
-    first = df.columns[0]
-    return df.limit(1).agg(F.max(F.col(first).cast("long")).alias("actual"))
+    named = df.toDF(*(f"c{i}" for i in range(len(df.columns))))
+    return named.select("c0").limit(1).agg(F.max("c0").alias("actual"))
 
 
 def check_rows(name: str, actual: Column, expected: int | None) -> list[Column]:
@@ -52,13 +57,36 @@ def check_rows(name: str, actual: Column, expected: int | None) -> list[Column]:
 
 
 def run_checks(spark: SparkSession, checks: list[Check]) -> DataFrame:
-    """Evaluate every check; one report row each. An empty list gives no rows."""
+    """Evaluate every check; one report row each. An empty list gives no rows.
+
+    Values are compared as they are: numbers by value, text as text. If all
+    values are whole numbers, the report shows them as such, else as text.
+    """
     if not checks:
         return spark.createDataFrame([], REPORT_SCHEMA)
+    values = [_first_value(spark, check.query) for check in checks]
+    whole = all(isinstance(v.schema[0].dataType, IntegralType) for v in values) and all(
+        c.expected is None or isinstance(c.expected, int) for c in checks
+    )
+    shown = "bigint" if whole else "string"
     parts = []
-    for check in checks:
-        actual = _actual(spark, check.query)
-        parts.append(actual.select(*check_rows(check.name, F.col("actual"), check.expected)))
+    for check, value in zip(checks, values, strict=True):
+        actual, expected = F.col("actual"), F.lit(check.expected)
+        number = actual.cast("string").try_cast("decimal(38,9)")
+        if check.expected is None:
+            passed = number > 0
+        elif isinstance(check.expected, str):
+            passed = actual.cast("string") == expected
+        else:
+            passed = number == F.lit(str(check.expected)).cast("decimal(38,9)")
+        parts.append(
+            value.select(
+                F.lit(check.name).alias("check_name"),
+                expected.cast(shown).alias("expected"),
+                actual.cast(shown).alias("actual"),
+                F.coalesce(passed, F.lit(False)).alias("passed"),
+            )
+        )
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -83,10 +111,11 @@ def table_checks(name: str, df: DataFrame, null_columns: list[str], not_empty: b
 def enforce(report: DataFrame, on_failure: Callable[[list[str]], None] | None = None) -> DataFrame:
     """Raise :class:`ChecksFailed` once if any reported check failed.
 
-    The report is materialised once (it has one row per check) and returned as
-    a local DataFrame, so callers can show it after a failure too.
+    The checks run once. Their results (one row per check) are returned as a
+    local DataFrame, which the exception carries as ``report`` after a failure.
     """
     rows = report.collect()
+    done = report.sparkSession.createDataFrame(rows, report.schema)
     failed = [r.check_name for r in rows if not r.passed]
     if failed:
         if on_failure:
@@ -94,8 +123,8 @@ def enforce(report: DataFrame, on_failure: Callable[[list[str]], None] | None =
         details = ", ".join(
             f"{r.check_name} (expected {r.expected}, actual {r.actual})" for r in rows if not r.passed
         )
-        raise ChecksFailed(f"{len(failed)} of {len(rows)} checks failed: {details}")
-    return report
+        raise ChecksFailed(f"{len(failed)} of {len(rows)} checks failed: {details}", done)
+    return done
 
 
 def duplicate_keys(name: str, df: DataFrame, keys: list[str]) -> DataFrame:

@@ -21,7 +21,6 @@ from dimforge.functions import (
     round_half_away,
     scale_half_away,
 )
-from dimforge.operators.joins import bounded_broadcast
 from dimforge.operators.matching import attribute_posts_to_countries, resolve_country_text
 from dimforge.operators.windows import join_previous_day, latest_rows
 
@@ -75,9 +74,7 @@ def cases_history_from_dated(dated: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def _code_lookup(codes: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        codes.select(F.col("country").alias("_canon"), F.col("alpha_3_code").alias("_code"))
-    )
+    return codes.select(F.col("country").alias("_canon"), F.col("alpha_3_code").alias("_code"))
 
 
 def country_population(population: DataFrame, codes: DataFrame) -> DataFrame:
@@ -110,7 +107,7 @@ def country_hospital_beds(beds: DataFrame, population: DataFrame, codes: DataFra
     people = population.where(F.col("country").isNotNull()).select(
         F.col("country").alias("pop_country"), F.col("alpha_3_code").alias("_pop_code"), "population"
     )
-    paired = rated.join(bounded_broadcast(people), F.col("country_code") == F.col("_pop_code"))
+    paired = rated.join(people, F.col("country_code") == F.col("_pop_code"))
     totals = paired.select(
         "pop_country",
         "country_code",

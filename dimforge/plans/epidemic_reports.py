@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions import blank_to_null, parse_report_date, safe_ratio, utc_date_of_timestamp
-from dimforge.operators.joins import bounded_broadcast
 from dimforge.operators.matching import alias_rows, resolve_country_text
 from dimforge.operators.windows import join_previous_day, top_k_with_ties
 
@@ -49,7 +48,7 @@ def unresolved_case_countries(cases: DataFrame, codes: DataFrame) -> DataFrame:
         F.col("alias").alias("country_text")
     ).distinct()
     return (
-        texts.join(bounded_broadcast(known), "country_text", "left_anti")
+        texts.join(known, "country_text", "left_anti")
         .groupBy("country_text")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -61,7 +60,7 @@ def population_unmatched_codes(population: DataFrame, codes: DataFrame) -> DataF
     rows = population.select("index", "country", "alpha_3_code", "population")
     missing_code = rows.where(F.col("alpha_3_code").isNull())
     unknown_code = rows.where(F.col("alpha_3_code").isNotNull()).join(
-        bounded_broadcast(known), "alpha_3_code", "left_anti"
+        known, "alpha_3_code", "left_anti"
     )
     return missing_code.unionByName(unknown_code).select("index", "country", "alpha_3_code", "population")
 

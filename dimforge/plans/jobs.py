@@ -98,7 +98,7 @@ BATCH_SPLIT = date(2024, 3, 15)
 
 
 def log_file_date(c: str = "log_file"):
-    return F.to_date(F.regexp_extract(F.col(c), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(F.col(c), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def merge_users(existing: DataFrame, later_log: DataFrame) -> DataFrame:

@@ -31,12 +31,9 @@ from dimforge.functions import (
     whole_decimal,
 )
 from dimforge.operators.dedupe import keep_greatest, with_identity
-from dimforge.operators.joins import bounded_broadcast
 
 PLAY_PAGE = "NextSong"
 
-# Catalogues up to this size are broadcast to the play join.
-CATALOGUE_BROADCAST_ROWS = 500_000
 
 
 def plays(log: DataFrame) -> DataFrame:
@@ -142,8 +139,7 @@ def _song_keys(catalog: DataFrame, distinct: bool) -> DataFrame:
         "song_id",
         "artist_id",
     )
-    keys = keys.distinct() if distinct else keys
-    return bounded_broadcast(keys, CATALOGUE_BROADCAST_ROWS)
+    return keys.distinct() if distinct else keys
 
 
 def match_songs(play_rows: DataFrame, catalog: DataFrame, distinct_catalog: bool = True) -> DataFrame:
@@ -231,7 +227,7 @@ def fact_plays_hourly(log: DataFrame, catalog: DataFrame) -> DataFrame:
         & (F.col("artist") == F.col("_m_artist"))
         & (F.col("_whole_length") == F.col("_m_duration"))
     )
-    matched = rows.join(bounded_broadcast(songs, CATALOGUE_BROADCAST_ROWS), cond, "left")
+    matched = rows.join(songs, cond, "left")
     return matched.select(
         md5_level_second_key("level", "ts").alias("songplay_id"),
         epoch_ms_to_second("ts").alias("start_time"),

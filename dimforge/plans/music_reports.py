@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions import epoch_ms_to_timestamp, safe_ratio, utc_date_of_ms, utc_date_of_timestamp, utc_hour_of_ms
-from dimforge.operators.joins import bounded_broadcast
 from dimforge.operators.windows import (
     HOUR_MS,
     gap_session_spans,
@@ -21,7 +20,7 @@ from dimforge.operators.windows import (
     previous_in_sequence,
     top_k_with_ties,
 )
-from dimforge.plans.music import CATALOGUE_BROADCAST_ROWS, PLAY_PAGE, plays
+from dimforge.plans.music import PLAY_PAGE, plays
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
@@ -209,7 +208,7 @@ def song_match_rate_daily(log: DataFrame, catalog: DataFrame) -> DataFrame:
         plays(log)
         .where(F.col("ts").isNotNull())
         .select("ts", "artist", "song")
-        .join(bounded_broadcast(keys, CATALOGUE_BROADCAST_ROWS), cond, "left")
+        .join(keys, cond, "left")
     )
     return (
         flagged.groupBy(utc_date_of_ms("ts").alias("event_date"))
@@ -271,7 +270,7 @@ def song_transition_counts(log: DataFrame) -> DataFrame:
 
 
 def _file_date(log_file: Column) -> Column:
-    return F.to_date(F.regexp_extract(log_file, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(log_file, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def late_event_report(log: DataFrame) -> DataFrame:
@@ -319,6 +318,11 @@ DISTINCT_RSD = 0.01
 PERCENTILE_ACCURACY = 10_000
 
 
+#: Size class of the sketches of listeners. They start small and grow with the number of
+#: listeners, so songs with few of them are counted exactly and cost little to shuffle.
+LISTENER_SKETCH = 14
+
+
 def approx_listeners_per_song(log: DataFrame) -> DataFrame:
     """Exact plays and estimated distinct listeners per (artist, song)."""
     return (
@@ -327,7 +331,7 @@ def approx_listeners_per_song(log: DataFrame) -> DataFrame:
         .groupBy("artist", "song")
         .agg(
             F.count(F.lit(1)).alias("plays"),
-            F.approx_count_distinct("userId", DISTINCT_RSD).cast("double").alias("listeners"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("userId", LISTENER_SKETCH)).cast("double").alias("listeners"),
         )
     )
 
@@ -389,8 +393,8 @@ def play_duration_match_daily(log: DataFrame, catalog: DataFrame) -> DataFrame:
         & (F.col("song") == F.col("_d_title"))
         & (F.col("_seconds") == F.col("_d_seconds"))
     )
-    flagged = rows.join(bounded_broadcast(titles, CATALOGUE_BROADCAST_ROWS), by_title, "left").join(
-        bounded_broadcast(timed, CATALOGUE_BROADCAST_ROWS), by_duration, "left"
+    flagged = rows.join(titles, by_title, "left").join(
+        timed, by_duration, "left"
     )
     return (
         flagged.groupBy(utc_date_of_ms("ts").alias("event_date"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from dimforge.catalog import music as Q
 from tests.compare import assert_same_rows
+from tests.conftest import data_root, duck_for
 
 EXACT = [
     ("dim_songs", Q.DIM_SONGS_SQL),
@@ -82,9 +84,10 @@ def test_artists_coordinates_read_back(spark, sf001, duck001):
     assert all("E" not in t for t in text)
 
 
-def test_approx_listeners_within_five_percent(spark, sf001, duck001):
-    approx = {(r.artist, r.song): (r.plays, r.listeners) for r in Q.approx_listeners_per_song(spark, sf001).collect()}
-    exact = duck001.execute(
+def test_approx_listeners_within_five_percent(spark):
+    large = os.path.join(data_root(), "sf0.1")
+    approx = {(r.artist, r.song): (r.plays, r.listeners) for r in Q.approx_listeners_per_song(spark, large).collect()}
+    exact = duck_for(large).execute(
         """SELECT artist, song, count(*), count(DISTINCT userId) FROM listen_log
            WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL AND userId IS NOT NULL
              AND userId <> '' GROUP BY 1, 2"""
