@@ -58,8 +58,10 @@ def epidemic_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def case_interval_refresh(
     spark: SparkSession, data_dir: str, first: date = DEFAULT_REFRESH[0], last: date = DEFAULT_REFRESH[1]
 ) -> DataFrame:
-    src = Sources(spark, data_dir)
-    return jobs.case_interval_refresh(src.case_reports, src.country_codes, _store(spark, "history"), first, last)
+    """Build the stored case history, then rebuild only the days from ``first`` to ``last``."""
+    src, store = Sources(spark, data_dir), _store(spark, "history")
+    jobs.build_case_history(src.case_reports, src.country_codes, store)
+    return jobs.refresh_case_interval(src.case_reports, src.country_codes, store, first, last)
 
 
 def log_events_stage(spark: SparkSession, data_dir: str) -> DataFrame:

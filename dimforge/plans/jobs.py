@@ -209,23 +209,35 @@ def epidemic_mart_build(sources: dict[str, DataFrame], store: TableStore, max_er
     return stored["cases_summary"]
 
 
-def case_interval_refresh(
+def build_case_history(cases: DataFrame, codes: DataFrame, store: TableStore) -> DataFrame:
+    """Store the whole case history, partitioned by day, and return the stored rows."""
+    history = E.cases_history(cases, codes)
+    replace_partitions(history, store.path("cases_history"), ["reported_date"])
+    return stored_case_history(store, history.schema)
+
+
+def stored_case_history(store: TableStore, schema: T.StructType) -> DataFrame:
+    return store.spark.read.schema(schema).parquet(store.path("cases_history")).select(*schema.names)
+
+
+def refresh_case_interval(
     cases: DataFrame, codes: DataFrame, store: TableStore, first: date, last: date
 ) -> DataFrame:
-    """Full history build partitioned by day, then a rebuild of [first, last] only.
+    """Replace the days from ``first`` to ``last`` of a stored history; return all stored rows.
 
-    The refresh recomputes the history from rows dated inside the interval and
-    overwrites exactly those day partitions; other days stay untouched.
+    Only case rows of these days are read into the history. A stored day of
+    the interval that has no rows any more is emptied; other days stay as they are.
     """
     path = store.path("cases_history")
-    full = E.cases_history(cases, codes)
-    replace_partitions(full, path, ["reported_date"])
-    dated = E.dated_case_rows(cases)
-    inside = (F.col("reported_date") >= F.lit(first)) & (F.col("reported_date") <= F.lit(last))
-    window_rows = E.cases_history_from_dated(dated.where(inside), codes)
-    replace_partitions(window_rows, path, ["reported_date"])
-    schema = T.StructType([f for f in full.schema.fields])
-    return store.spark.read.schema(schema).parquet(path).select(*full.columns)
+    inside = F.col("reported_date").between(F.lit(first), F.lit(last))
+    fresh = E.cases_history_from_dated(E.dated_case_rows(cases).where(inside), codes)
+    kept = stored_case_history(store, fresh.schema)
+    days = kept.where(inside).select("reported_date").distinct()
+    emptied = days.join(fresh.select("reported_date").distinct(), "reported_date", "left_anti").collect()
+    replace_partitions(fresh, path, ["reported_date"])
+    for row in emptied:  # at most one for each day of the interval
+        fresh.drop("reported_date").limit(0).write.mode("overwrite").parquet(f"{path}/reported_date={row.reported_date}")
+    return stored_case_history(store, fresh.schema)
 
 
 def plays_sorted_layout(fact: DataFrame, store: TableStore, files: int | None = None) -> DataFrame:

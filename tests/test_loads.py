@@ -14,9 +14,10 @@ from dimforge.catalog import epidemic as EQ
 from dimforge.catalog import loads as Q
 from dimforge.catalog import music as MQ
 from dimforge.operators.quality import ChecksFailed
+from dimforge.plans import jobs
 from dimforge.sinks.parquet import TableStore
 from dimforge.sources.files import ErrorBudgetExceeded
-from dimforge.tables import read_table
+from dimforge.tables import Sources, read_table
 from tests.compare import assert_same_rows, rows_of_spark
 
 SQL_CASES = [
@@ -208,3 +209,18 @@ def test_store_loads_sql_text_in_both_modes(spark, sf001):
     assert store.write("beds_2018", sql, "replace").count() == first
     with pytest.raises(ValueError):
         store.write("beds_2018", sql, "upsert")
+
+
+def test_refresh_changes_only_days_of_the_interval(spark, sf0001):
+    src = Sources(spark, sf0001)
+    store = Q._store(spark, "refresh-test")
+    built = {r.reported_date: r for r in jobs.build_case_history(src.case_reports, src.country_codes, store).groupBy("reported_date").agg(F.sum("confirmed_cases").alias("n")).collect()}
+    days = sorted(built)
+    first, last, gone = days[3], days[8], days[5]
+    # The new input doubles all counts and lacks a day inside the interval and one outside.
+    dated = F.coalesce(*(F.try_to_date(F.trim("date_of_record"), f) for f in ("yyyy-MM-dd", "M/d/yy", "M/d/yyyy")))
+    changed = src.case_reports.where(~dated.isin(gone, days[10]) | dated.isNull()).withColumn("confirmed", F.col("confirmed") * 2)
+    for _ in range(2):
+        after = jobs.refresh_case_interval(changed, src.country_codes, store, first, last)
+        found = {r.reported_date: r.n for r in after.groupBy("reported_date").agg(F.sum("confirmed_cases").alias("n")).collect()}
+        assert found == {d: r.n * 2 if first <= d <= last and r.n is not None else r.n for d, r in built.items() if d != gone}
