@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dimforge.catalog import epidemic as epidemic_queries
 from dimforge.catalog import music as music_queries
 from dimforge.operators import quality
-from dimforge.plans import audits, jobs
+from dimforge.plans import audits, jobs, upkeep
 from dimforge.plans import music as M
 from dimforge.session import ensure_checkpoint_dir
 from dimforge.sinks.parquet import TableStore
@@ -64,6 +64,21 @@ def case_interval_refresh(
     return jobs.refresh_case_interval(src.case_reports, src.country_codes, store, first, last)
 
 
+def cancelled_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake star, erase the users who cancelled, and return the stored plays that remain."""
+    src, store = Sources(spark, data_dir), _store(spark, "erasure")
+    fact = jobs.lake_star_build(src.listen_log, src.song_catalog, store)
+    upkeep.erase_users(upkeep.cancelled_users(src.listen_log), store)
+    return store.read("songplays").select(*fact.columns)
+
+
+def late_song_backfill(spark: SparkSession, data_dir: str, later_from: str = "song_data/8") -> DataFrame:
+    """Store the play fact with the song files before ``later_from``, then complete it with the others."""
+    src, store = Sources(spark, data_dir), _store(spark, "backfill")
+    upkeep.start_play_fact(src.listen_log, src.song_catalog.where(F.col("source_file") < later_from), store)
+    return upkeep.backfill_songs(src.song_catalog.where(F.col("source_file") >= later_from), store)
+
+
 def log_events_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "log-stage")
     return store.write("staging_events", stage_log_events(Sources(spark, data_dir).listen_log), "replace")
@@ -177,6 +192,23 @@ SELECT artist, auth, firstName AS first_name, gender, itemInSession AS item_in_s
        CASE WHEN regexp_matches(userId, '^[+-]?[0-9]+$') THEN TRY_CAST(userId AS INTEGER) END AS user_id, log_file
 FROM listen_log"""
 
+CANCELLED_USER_ERASURE_SQL = (
+    r"""WITH remaining AS (
+  SELECT * FROM listen_log WHERE userId IS NULL OR userId = '' OR userId NOT IN (
+    SELECT userId FROM listen_log WHERE page = 'Cancellation Confirmation' AND userId IS NOT NULL))
+"""
+    + music_queries.FACT_PLAYS_LAKE_SQL.replace("listen_log", "remaining")
+)
+
+LATE_SONG_BACKFILL_SQL = r"""
+WITH c AS (SELECT artist_name, title, song_id, artist_id, source_file >= 'song_data/8' AS late FROM song_catalog),
+early AS (SELECT DISTINCT artist_name, title FROM c WHERE NOT late),
+usable AS (SELECT c.* FROM c LEFT JOIN early e USING (artist_name, title) WHERE NOT c.late OR e.title IS NULL)
+SELECT DISTINCT make_timestamp(l.ts * 1000) AS start_time, l.userId AS user_id, l.level, u.song_id, u.artist_id,
+       CAST(l.sessionId AS VARCHAR) AS session_id, l.location, l.userAgent AS user_agent
+FROM listen_log l LEFT JOIN usable u ON u.artist_name = l.artist AND u.title = l.song
+WHERE l.page = 'NextSong' AND l.ts IS NOT NULL AND l.userId IS NOT NULL AND l.level IS NOT NULL AND l.userAgent IS NOT NULL"""
+
 CASE_REPORTS_STAGE_SQL = r"""
 WITH b AS (
   SELECT CASE WHEN regexp_matches(state, '^\s*$') THEN NULL ELSE state END AS state,

@@ -160,6 +160,12 @@ def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.session_length_histogram(Sources(spark, data_dir).listen_log)
 
 
+def star_activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.star_activity_cube(
+        fact_plays_warehouse(spark, data_dir), dim_users_warehouse(spark, data_dir), dim_songs_warehouse(spark, data_dir)
+    )
+
+
 def weekly_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weekly_level_changes(Sources(spark, data_dir).listen_log)
 
@@ -451,3 +457,16 @@ WITH h AS ({USER_LEVEL_HISTORY_SQL}),
 t AS (SELECT level, valid_from, lag(level) OVER (PARTITION BY userId ORDER BY valid_from) AS from_level FROM h)
 SELECT CAST(date_trunc('week', valid_from) AS DATE) AS week_start, from_level, level AS to_level, count(*) AS changes
 FROM t WHERE from_level IS NOT NULL GROUP BY 1, 2, 3"""
+
+STAR_ACTIVITY_CUBE_SQL = f"""
+WITH f AS ({FACT_PLAYS_WAREHOUSE_WITHOUT_KEY_SQL}), u AS ({DIM_USERS_WAREHOUSE_WITHOUT_KEY_SQL}),
+s AS ({DIM_SONGS_WAREHOUSE_WITHOUT_KEY_SQL}), t AS ({DIM_TIME_WAREHOUSE_WITHOUT_KEY_SQL}),
+p AS (
+  SELECT t.weekday, f.level, u.gender, CASE WHEN s.year <> 0 THEN CAST(s.year // 10 * 10 AS INTEGER) END AS song_decade,
+         f.user_id, s.duration
+  FROM f LEFT JOIN t USING (start_time) LEFT JOIN u ON u.user_id = f.user_id LEFT JOIN s ON s.song_id = f.song_id)
+SELECT concat_ws(',', CASE WHEN grouping(weekday) = 0 THEN 'weekday' END, CASE WHEN grouping(level) = 0 THEN 'level' END,
+                 CASE WHEN grouping(gender) = 0 THEN 'gender' END, CASE WHEN grouping(song_decade) = 0 THEN 'song_decade' END) AS grouped_by,
+       weekday, level, gender, song_decade, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+       CAST(sum(duration) AS DECIMAL(28, 0)) AS seconds
+FROM p GROUP BY CUBE (weekday, level, gender, song_decade)"""

@@ -140,26 +140,6 @@ def number_runs(df: DataFrame, keys: list[str], order: list[str], start_col: str
     return joined.withColumn(run_col, F.col("_offset") + F.col("_local")).drop("_offset", "_local")
 
 
-def gap_sessions(
-    df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int = HOUR_MS
-) -> DataFrame:
-    """Number each key's sessions: a new one starts after a gap above ``gap_ms``.
-
-    Adds ``session_no`` (1-based per key). A gap exactly equal to ``gap_ms``
-    continues the session. Rows with a NULL time must be removed first.
-    """
-    with_prev = previous_in_sequence(
-        df, [key], [ts_ms], F.floor(F.col(ts_ms) / bucket_ms), [ts_ms]
-    )
-    flagged = with_prev.withColumn(
-        "_start",
-        F.col(f"prev_{ts_ms}").isNull() | ((F.col(ts_ms) - F.col(f"prev_{ts_ms}")) > gap_ms),
-    )
-    numbered = number_runs(flagged, [key], [ts_ms], "_start", "session_no")
-    return numbered.drop(f"prev_{ts_ms}", "_start", "_bucket")
-
-
-
 def gap_session_spans(df: DataFrame, key: str, ts_ms: str, gap_ms: int) -> DataFrame:
     """One row per session of each key: ``session_start_ms``, ``session_end_ms`` and ``events``.
 

@@ -352,3 +352,55 @@ def case_region_dropouts(cases: DataFrame, codes: DataFrame) -> DataFrame:
         F.col("_last.deaths").alias("deaths"),
         F.col("_last.recovered").alias("recovered"),
     )
+
+
+def country_rank_history(history: DataFrame) -> DataFrame:
+    """For every report day, the countries ranked by the confirmed cases of their latest report.
+
+    Each report stands for the calendar days up to the country's next one, so that days meet
+    reports in a join on equal dates. A missing number ranks first.
+    """
+    totals = history.groupBy("country", "reported_date").agg(F.sum("confirmed_cases").alias("confirmed_cases"))
+    days = history.select(F.col("reported_date").alias("run_date")).distinct()
+    last_day = days.select(F.max("run_date")).scalar()
+    following = F.lead("reported_date").over(Window.partitionBy("country").orderBy("reported_date"))
+    until = F.coalesce(F.date_sub(following, 1), last_day)
+    carried = totals.withColumn("_until", until).select(
+        F.explode(F.sequence("reported_date", "_until")).alias("run_date"), "country", "reported_date", "confirmed_cases"
+    ).join(days, "run_date", "left_semi")
+    by_cases = Window.partitionBy("run_date").orderBy(F.col("confirmed_cases").desc_nulls_first())
+    ranked = carried.withColumn("rank", F.rank().over(by_cases))
+    before = F.lag("rank").over(Window.partitionBy("country").orderBy("run_date"))
+    return ranked.select(
+        "run_date", "country", "reported_date", "confirmed_cases", "rank", (before - F.col("rank")).alias("rank_change")
+    )
+
+
+#: Character entities of post texts; the ampersand comes last, so that none is decoded twice.
+ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&amp;", "&"))
+WORD = r"[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*"
+
+
+def trending_terms_weekly(tweets: DataFrame, k: int = 20) -> DataFrame:
+    """Per week, the ``k`` words whose number of posts grew most against the week before, ties included.
+
+    Ranks come from counts of equal gains, so no task orders a week's whole vocabulary.
+    """
+    text = F.col("tweet")
+    for entity, character in ENTITIES:
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    found = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
+    week = F.to_date(F.date_trunc("week", "time")).alias("week_start")
+    words = tweets.where("tweet IS NOT NULL").select("tweet_id", week, F.explode(found).alias("word")).distinct()
+    counts = words.groupBy("word", "week_start").agg(F.count(F.lit(1)).alias("posts"))
+    earlier = Window.partitionBy("word").orderBy("week_start")
+    is_next = F.date_add(F.lag("week_start").over(earlier), 7) == F.col("week_start")
+    previous = F.when(is_next, F.lag("posts").over(earlier)).otherwise(0)
+    gains = counts.withColumn("previous_posts", previous).withColumn("gain", F.col("posts") - F.col("previous_posts"))
+    risen = gains.where("gain > 0")
+    above = Window.partitionBy("week_start").orderBy(F.desc("gain")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = risen.groupBy("week_start", "gain").agg(F.count(F.lit(1)).alias("_words"))
+    top = levels.withColumn("_above", F.coalesce(F.sum("_words").over(above), F.lit(0))).where(F.col("_above") < k)
+    return risen.join(top, ["week_start", "gain"]).select(
+        "week_start", "word", "posts", "previous_posts", "gain"
+    )

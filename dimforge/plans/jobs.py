@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 from dimforge.operators import quality
 from dimforge.plans import epidemic as E
 from dimforge.plans import music as M
+from dimforge.sinks.declared import column
 from dimforge.sinks.parquet import TableStore, replace_partitions, write_clustered
 from dimforge.sources.staging import (
     by_name_ignoring_case,
-    split_by_file,
     stage_blank_to_null,
     stage_case_reports,
     stage_tweets,
@@ -55,12 +55,31 @@ STAGING_EVENTS = T.StructType(
 )
 STAGING_SONGS = SCHEMAS["song_catalog"]
 
-WAREHOUSE_KEYS = {
-    "songplays": ["start_time", "user_id", "level", "user_agent"],
-    "users": ["user_id"],
-    "songs": ["song_id"],
-    "artists": ["artist_id", "name"],
-    "time": ["start_time"],
+TEXT, INT, LONG = T.StringType(), T.IntegerType(), T.LongType()
+
+#: The star tables with their required columns, which include the key of each table.
+WAREHOUSE_STAR = {
+    "songplays": T.StructType([
+        column("songplay_id", LONG, True), column("start_time", LONG, True), column("user_id", INT, True),
+        column("level", TEXT, True), column("song_id", TEXT), column("artist_id", TEXT), column("session_id", LONG),
+        column("location", TEXT), column("user_agent", TEXT, True),
+    ]),
+    "users": T.StructType([
+        column("record_number", LONG, True), column("user_id", INT, True), column("first_name", TEXT, True),
+        column("last_name", TEXT, True), column("gender", TEXT, True), column("level", TEXT, True),
+    ]),
+    "songs": T.StructType([
+        column("record_number", LONG, True), column("song_id", TEXT, True), column("title", TEXT, True),
+        column("artist_id", TEXT, True), column("year", INT, True), column("duration", T.DecimalType(18, 0)),
+    ]),
+    "artists": T.StructType([
+        column("record_number", LONG, True), column("artist_id", TEXT, True), column("name", TEXT, True),
+        column("location", TEXT), column("latitude", TEXT), column("longitude", TEXT),
+    ]),
+    "time": T.StructType([
+        column("record_number", LONG, True), column("start_time", LONG, True),
+        *(column(part, INT, True) for part in ("hour", "day", "week", "month", "year", "weekday")),
+    ]),
 }
 
 
@@ -75,8 +94,7 @@ def stage_warehouse_sources(log: DataFrame, catalog: DataFrame) -> tuple[DataFra
 
 def warehouse_star_load(log: DataFrame, catalog: DataFrame, store: TableStore) -> DataFrame:
     """Reset, stage, insert, deduplicate by key and key the warehouse star; return the fact."""
-    store.create("staging_events", STAGING_EVENTS)
-    store.create("staging_songs", STAGING_SONGS)
+    store.reset({"staging_events": STAGING_EVENTS, "staging_songs": STAGING_SONGS, **WAREHOUSE_STAR})
     events, songs = stage_warehouse_sources(log, catalog)
     staged_events = store.write("staging_events", events, "append")
     staged_songs = store.write("staging_songs", songs, "append")
@@ -90,7 +108,7 @@ def warehouse_star_load(log: DataFrame, catalog: DataFrame, store: TableStore) -
         "time": M.dim_time_warehouse(as_text),
     }
     for name, df in tables.items():
-        store.write(name, df, "replace")
+        store.write(name, df, "append")
     return store.read("songplays")
 
 
@@ -248,9 +266,5 @@ def plays_sorted_layout(fact: DataFrame, store: TableStore, files: int | None =
 
 
 def tweet_stage_merge(tweets: DataFrame, store: TableStore) -> DataFrame:
-    """Load each delivery file in turn into one staging table; return the staged rows."""
-    staged_schema = stage_tweets(tweets).schema
-    store.create("staging_tweets", staged_schema)
-    for part in split_by_file(tweets, "source_file"):
-        store.write("staging_tweets", stage_tweets(part), "append")
-    return store.read("staging_tweets")
+    """Load all delivery files into one staging table in one pass; return the staged rows."""
+    return store.write("staging_tweets", stage_tweets(tweets), "replace")

@@ -142,33 +142,41 @@ def _song_keys(catalog: DataFrame, distinct: bool) -> DataFrame:
     return keys.distinct() if distinct else keys
 
 
-def match_songs(play_rows: DataFrame, catalog: DataFrame, distinct_catalog: bool = True) -> DataFrame:
+def match_songs(
+    play_rows: DataFrame, catalog: DataFrame, distinct_catalog: bool = True, matched: str | None = None
+) -> DataFrame:
     """Left-match plays to catalogue rows on exact artist name and title.
 
     A play matching several rows fans out; a play matching none keeps one row
     with NULL song_id and artist_id. With ``distinct_catalog`` repeated
     catalogue rows count once (callers that remove duplicates anyway).
+    ``matched`` names a column that is true for matches, even those with NULL ids, and else NULL.
     """
     keys = _song_keys(catalog, distinct_catalog)
+    if matched:
+        keys = keys.withColumn(matched, F.lit(True))
     cond = (F.col("artist") == F.col("_m_artist")) & (F.col("song") == F.col("_m_title"))
     return play_rows.join(keys, cond, "left").drop("_m_artist", "_m_title")
 
 
-def fact_plays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct plays left-matched on artist and title; start_time keeps milliseconds."""
-    rows = plays(log).where(_all_present("ts", "userId", "level", "userAgent")).select(
-        "ts", "userId", "level", "sessionId", "location", "userAgent", "artist", "song"
-    )
-    matched = match_songs(rows, catalog)
-    return matched.select(
+def lake_plays(log: DataFrame) -> DataFrame:
+    """Qualifying plays in the columns of the lake fact, with the artist and title they name."""
+    return plays(log).where(_all_present("ts", "userId", "level", "userAgent")).select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
         "level",
-        "song_id",
-        "artist_id",
         F.col("sessionId").cast("string").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        "artist",
+        "song",
+    )
+
+
+def fact_plays_lake(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct plays left-matched on artist and title; start_time keeps milliseconds."""
+    return match_songs(lake_plays(log), catalog).select(
+        "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"
     ).distinct()
 
 

@@ -498,3 +498,29 @@ def weekly_level_changes(log: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("changes"))
     )
+
+
+ACTIVITY = ["weekday", "level", "gender", "song_decade"]
+
+
+def star_activity_cube(plays_fact: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays, listeners and seconds of the warehouse star by every subset of weekday, level, gender and song decade.
+
+    Plays are summed per listener first, so the subtotals are built from few rows.
+    """
+    weekday = (F.dayofweek(utc_date_of_ms("start_time")) - 1).alias("weekday")
+    decade = F.when(F.col("year") != 0, (F.floor(F.col("year") / 10) * 10).cast("int")).alias("song_decade")
+    rows = (
+        plays_fact.join(users.select("user_id", "gender"), "user_id", "left")
+        .join(songs.select("song_id", "year", "duration"), "song_id", "left")
+        .select(weekday, "level", "gender", decade, "user_id", "duration")
+    )
+    listeners = rows.groupBy(*ACTIVITY, "user_id").agg(F.count(F.lit(1)).alias("_plays"), F.sum("duration").alias("_seconds"))
+    subset = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in ACTIVITY))
+    cube = listeners.cube(*ACTIVITY).agg(
+        subset.alias("grouped_by"),
+        F.sum("_plays").alias("plays"),
+        F.count_distinct("user_id").alias("listeners"),
+        F.sum("_seconds").cast("decimal(28,0)").alias("seconds"),
+    )
+    return cube.select("grouped_by", *ACTIVITY, "plays", "listeners", "seconds")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dimforge.session import run_folder
+from dimforge.sinks.declared import conform
 
 MODES = ("append", "replace")
 
@@ -63,9 +64,10 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], files: int | None
 class TableStore:
     """Named Parquet tables under one root folder, with declared schemas.
 
-    ``create`` writes an empty table with its schema (so later appends and
-    reads agree on types); ``drop`` removes only tables this store created
-    during the current run.
+    ``create`` writes an empty table and declares its schema: later loads are
+    converted to it, and fail before the table changes if a row breaks it. Tables that
+    are only written take the schema of their rows. ``drop`` removes only tables this
+    store created during the current run.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -73,6 +75,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.created: set[str] = set()
         self.schemas: dict[str, T.StructType] = {}
+        self.declared: set[str] = set()
 
     @classmethod
     def for_run(cls, spark: SparkSession, purpose: str) -> "TableStore":
@@ -85,17 +88,34 @@ class TableStore:
     def create(self, name: str, schema: T.StructType) -> None:
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
         self.created.add(name)
+        self.declared.add(name)
         self.schemas[name] = schema
 
+    def reset(self, schemas: dict[str, T.StructType]) -> None:
+        """Drop what this run has written of a set of tables, and create all of them empty."""
+        for name, schema in schemas.items():
+            if name in self.created:
+                self.drop(name)
+            self.create(name, schema)
+
     def write(
         self, name: str, df: DataFrame | str, mode: str, partition_by: list[str] | None = None
     ) -> DataFrame:
         """Load ``df`` (a DataFrame, or Spark SQL text over the session's views) into table ``name``."""
         if isinstance(df, str):
             df = self.spark.sql(df)
+        if name in self.declared:
+            df = conform(df, self.schemas[name])
+            if mode == "replace":
+                # Checked in a table of its own, so that a bad row leaves the old contents in place.
+                incoming = self.write(f"{name}_incoming", df, "replace")
+                write_table(incoming, self.path(name), mode, partition_by)
+                self.drop(f"{name}_incoming")
+                return self.read(name)
         write_table(df, self.path(name), mode, partition_by)
         self.created.add(name)
-        self.schemas[name] = df.schema
+        if name not in self.declared:
+            self.schemas[name] = df.schema
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -112,4 +132,5 @@ class TableStore:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         fs.delete(hadoop_path, True)
         self.created.discard(name)
+        self.declared.discard(name)
         self.schemas.pop(name, None)

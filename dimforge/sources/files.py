@@ -124,6 +124,7 @@ def read_csv_text(
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
+        .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(paths)
@@ -133,16 +134,17 @@ def read_csv_text(
 NUL_MARKERS = ("\\N", "\u0000")
 
 
-def normalise_text(c: Column) -> Column:
-    """Blank or NUL-marker fields to NULL; invalid UTF-8 (read as U+FFFD) to '?'."""
+def normalise_text(c: Column, markers: tuple[str, ...] = NUL_MARKERS) -> Column:
+    """Blank fields and those that are one of ``markers`` to NULL; invalid UTF-8 (read as U+FFFD) to '?'."""
     repaired = F.translate(c, "�", "?")
-    return F.when(repaired.isin(*NUL_MARKERS), F.lit(None).cast("string")).otherwise(blank_to_null(repaired))
+    return F.when(repaired.isin(*markers), F.lit(None).cast("string")).otherwise(blank_to_null(repaired))
 
 
 def stage_typed(
     raw: DataFrame,
     schema: T.StructType,
     extra_rules: dict[str, Column] | None = None,
+    markers: tuple[str, ...] = NUL_MARKERS,
 ) -> DataFrame:
     """Normalise string columns, convert to ``schema`` and give each row a reject reason.
 
@@ -150,7 +152,7 @@ def stage_typed(
     value does not convert, or when an ``extra_rules`` predicate (name to
     Column true when bad) holds. ``_reject_reason`` is NULL for good rows.
     """
-    norm = {f.name: normalise_text(F.col(f.name)) for f in schema.fields}
+    norm = {f.name: normalise_text(F.col(f.name), markers) for f in schema.fields}
     typed = {f.name: _typed(norm[f.name], f.dataType) for f in schema.fields}
     reasons = []
     if CORRUPT in raw.columns:
@@ -171,13 +173,12 @@ def stage_typed(
 def split_by_budget(flagged: DataFrame, max_errors: int | None) -> StagedLoad:
     """Split flagged rows into accepted and rejected; fail when rejects exceed the budget.
 
-    The flagged rows are checkpointed first, so the count and any later write
-    see the same rows; the check runs before anything is written.
+    Rejects are counted in a pass of its own before anything is written, so no
+    copy of the input is stored for it; files must not change in between.
     """
-    stable = flagged.checkpoint(eager=True)
-    rejected = stable.where(F.col("_reject_reason").isNotNull())
+    rejected = flagged.where(F.col("_reject_reason").isNotNull())
     rejects = rejected.count()
     if max_errors is not None and rejects > max_errors:
         raise ErrorBudgetExceeded(f"{rejects} rejected rows exceed the budget of {max_errors}")
-    accepted = stable.where(F.col("_reject_reason").isNull()).drop("_reject_reason")
+    accepted = flagged.where(F.col("_reject_reason").isNull()).drop("_reject_reason")
     return StagedLoad(accepted=accepted, rejected=rejected, rejects=rejects)

@@ -39,10 +39,6 @@ def by_name_ignoring_case(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-LOG_TEXT = ["artist", "auth", "firstName", "gender", "lastName", "level", "location", "method", "page", "song",
-            "userAgent"]
-
-
 def stage_log_events(log: DataFrame) -> DataFrame:
     """The listen log with snake_case columns, an integer user id and an event timestamp.
 
@@ -114,12 +110,6 @@ def stage_tweets(tweets: DataFrame) -> DataFrame:
     return blank_text_to_null(tweets.drop("source_file"))
 
 
-def split_by_file(df: DataFrame, file_col: str) -> list[DataFrame]:
-    """One frame per delivery file named in ``file_col`` (a short list of names)."""
-    names = sorted(r[0] for r in df.select(file_col).distinct().collect())
-    return [df.where(F.col(file_col).eqNullSafe(n)) for n in names]
-
-
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 

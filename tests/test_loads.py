@@ -31,6 +31,8 @@ SQL_CASES = [
     ("epidemic_null_key_checks", Q.EPIDEMIC_NULL_KEY_CHECKS_SQL),
     ("lake_star_build", MQ.FACT_PLAYS_LAKE_SQL),
     ("hourly_star_load", MQ.FACT_PLAYS_HOURLY_SQL),
+    ("cancelled_user_erasure", Q.CANCELLED_USER_ERASURE_SQL),
+    ("late_song_backfill", Q.LATE_SONG_BACKFILL_SQL),
     ("case_interval_refresh", EQ.CASES_HISTORY_SQL),
     ("plays_sorted_layout", MQ.FACT_PLAYS_LAKE_SQL),
     ("epidemic_mart_build", EQ.EPIDEMIC_MART_BUILD_SQL),

@@ -44,6 +44,7 @@ EXACT = [
     ("artist_name_variants", Q.ARTIST_NAME_VARIANTS_SQL),
     ("session_length_histogram", Q.SESSION_LENGTH_HISTOGRAM_SQL),
     ("weekly_level_changes", Q.WEEKLY_LEVEL_CHANGES_SQL),
+    ("star_activity_cube", Q.STAR_ACTIVITY_CUBE_SQL),
 ]
 
 
