@@ -244,15 +244,15 @@ def case_tweet_correlation(history: DataFrame, tweets_table: DataFrame) -> DataF
 
 
 def tweet_dedupe(tweets: DataFrame) -> DataFrame:
-    """Per post id: deliveries, distinct files and distinct versions (NULL equals NULL)."""
-    deliveries = tweets.groupBy("tweet_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.countDistinct("source_file").alias("files")
-    )
-    versions = (
-        tweets.drop("source_file").distinct().groupBy("tweet_id").agg(F.count(F.lit(1)).alias("versions"))
-    )
-    return deliveries.join(versions, deliveries["tweet_id"].eqNullSafe(versions["tweet_id"])).select(
-        deliveries["tweet_id"], "copies", "files", "versions"
+    """Per post id: deliveries, distinct files and distinct versions (NULL equals NULL).
+
+    Versions are told apart by a SHA-256 digest of the row, so no post text is shuffled.
+    """
+    content = F.struct(*(F.col(c).cast("string") for c in tweets.columns if c != "source_file"))
+    return tweets.groupBy("tweet_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.countDistinct("source_file").alias("files"),
+        F.countDistinct(F.sha2(F.to_json(content), 256)).alias("versions"),
     )
 
 

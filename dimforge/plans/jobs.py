@@ -38,7 +38,7 @@ def lake_star_build(log: DataFrame, catalog: DataFrame, store: TableStore) -> Da
     month). Each dataset is replaced on every run.
     """
     songs = M.dim_songs_lake(catalog)
-    store.write("songs", songs, "replace", partition_by=["year", "artist_id"])
+    store.write("songs", songs, "replace", partition_by=["year", "artist_id"], many_folders=True)
     store.write("artists", M.dim_artists_lake(catalog), "replace")
     store.write("users", M.dim_users_lake(log), "replace")
     store.write("time", M.dim_time_lake(log), "replace", partition_by=["year", "month"])

@@ -23,15 +23,26 @@ from dimforge.sinks.declared import conform
 MODES = ("append", "replace")
 
 
-def _prepare(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
-    return df.hint("rebalance", *partition_by) if partition_by else df
-
-
-def write_table(df: DataFrame, path: str, mode: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` in ``mode`` ('append' or 'replace'); any other mode raises."""
+def _prepare(df: DataFrame, partition_by: list[str] | None, many_folders: bool = False) -> DataFrame:
+    if not partition_by:
+        return df
+    if many_folders:
+        return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+    return df.hint("rebalance", *partition_by)
+
+
+def write_table(
+    df: DataFrame, path: str, mode: str, partition_by: list[str] | None = None, many_folders: bool = False
+) -> None:
+    """Write ``df`` to ``path`` in ``mode`` ('append' or 'replace'); any other mode raises.
+
+    ``many_folders`` says that the partition columns have so many values that creating
+    files takes longer than writing rows. The folders are then dealt over all shuffle
+    partitions, which adaptive execution would merge by their size in bytes.
+    """
     if mode not in MODES:
         raise ValueError(f"unknown load mode {mode!r}; use one of {MODES}")
-    writer = _prepare(df, partition_by).write.mode("append" if mode == "append" else "overwrite")
+    writer = _prepare(df, partition_by, many_folders).write.mode("append" if mode == "append" else "overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -99,7 +110,7 @@ class TableStore:
             self.create(name, schema)
 
     def write(
-        self, name: str, df: DataFrame | str, mode: str, partition_by: list[str] | None = None
+        self, name: str, df: DataFrame | str, mode: str, partition_by: list[str] | None = None, many_folders: bool = False
     ) -> DataFrame:
         """Load ``df`` (a DataFrame, or Spark SQL text over the session's views) into table ``name``."""
         if isinstance(df, str):
@@ -109,10 +120,10 @@ class TableStore:
             if mode == "replace":
                 # Checked in a table of its own, so that a bad row leaves the old contents in place.
                 incoming = self.write(f"{name}_incoming", df, "replace")
-                write_table(incoming, self.path(name), mode, partition_by)
+                write_table(incoming, self.path(name), mode, partition_by, many_folders)
                 self.drop(f"{name}_incoming")
                 return self.read(name)
-        write_table(df, self.path(name), mode, partition_by)
+        write_table(df, self.path(name), mode, partition_by, many_folders)
         self.created.add(name)
         if name not in self.declared:
             self.schemas[name] = df.schema
