@@ -1,6 +1,7 @@
 """Find credentials in texts, and tell them from what only looks like one.
 
-Every long run of letters, digits and a few marks is a candidate. Most are harmless: checksums,
+Every long run of letters, digits and a few marks is a candidate, and so is every value that is assigned to
+a name like password or token, however short. Most are harmless: checksums,
 ids, long words, placeholders. A random forest, trained on labelled findings, removes
 them by the candidate's length, how its characters follow each other,
 how much of it are dictionary words, whether it is part of a path, and the words next to it.
@@ -8,6 +9,7 @@ how much of it are dictionary words, whether it is part of a path, and the words
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +22,16 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.storage import stored
 
-#: A candidate with up to 48 characters before it and 24 after it.
-FINDING = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,80}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+#: A long run with a letter or digit. Signs of equality belong to it as padding, not if a value follows them.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+#: Parts of names that credentials are assigned to.
+NAMES = ("token", "secret", "pass", "pwd", "key", "auth", "credential", "access")
+#: What follows such a part: the rest of the name and a value of four or more characters, in quotes or up to the next separator.
+ASSIGNED = re.compile(
+    r"[A-Za-z0-9_-]{0,24}[\"']?(?:\s{0,8}(?:=>|:=|[:=])|\s{1,8}is\b)\s{0,8}(?:(?:bearer|basic|token)\s{1,8})?"
+    r"(?:\"(?P<double>[^\"\n]{4,})\"|'(?P<single>[^'\n]{4,})'|[\"']?(?P<bare>[^\s\"'<>&,;]{4,})(?<![.:)\]}]))",
+    re.I,
+)
 #: Words next to credentials, and next to strings that identify things openly.
 SECRET_WORDS = "token secret password passwd pwd key apikey api_key access auth authorization bearer credential private".split()
 OPEN_WORDS = "commit checksum sha1 sha256 md5 etag uuid guid request trace order invoice isbn card digest revision build version example sample".split()
@@ -34,6 +44,19 @@ def character_kinds(text: str) -> np.ndarray:
     return np.select([(codes >= 48) & (codes <= 57), (codes >= 97) & (codes <= 122), (codes >= 65) & (codes <= 90)], [0, 1, 2], 3)
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where candidates start and end. A value may contain a run; both are candidates then."""
+    spans = {m.span() for m in RUN.finditer(text)}
+    lower = text.encode().lower().decode()  # ASCII letters only, so that positions stay; several times faster than a pattern
+    for name in NAMES:
+        at = lower.find(name)
+        while at >= 0:
+            if m := ASSIGNED.match(text, at + len(name)):
+                spans.add(m.span(m.lastgroup))
+            at = lower.find(name, at + len(name))
+    return sorted(spans)
+
+
 def finding_features(candidate: str, before: str, after: str) -> list[float]:
     kinds = character_kinds(candidate)
     low, size = candidate.lower(), max(1, len(candidate))
@@ -49,6 +72,7 @@ def finding_features(candidate: str, before: str, after: str) -> list[float]:
         min(1.0, covered / size),
         float(before.endswith("/") or "/" in candidate[1:] or after.startswith(("/", "."))),
         float(before.rstrip().endswith(("=", ":", "= \"", "=\"", ": \"", "'", '"'))),
+        float(after.lstrip("\"' ").startswith(("=", ":"))),
         float(sum(w in near for w in SECRET_WORDS)),
         float(sum(w in near for w in OPEN_WORDS)),
     ]
@@ -56,15 +80,11 @@ def finding_features(candidate: str, before: str, after: str) -> list[float]:
 
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (doc_id, at, candidate, before, after) for every candidate of every text; `at` counts code points from 0."""
-    import re
-
-    pattern = re.compile(FINDING)
-
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = [
-                (i, m.start(), m.group(), x[max(0, m.start() - 48) : m.start()], x[m.end() : m.end() + 24])
-                for i, x in zip(frame["id"], frame["text"], strict=True) if x for m in pattern.finditer(x)
+                (i, start, x[start:end], x[max(0, start - 48) : start], x[end : end + 24])
+                for i, x in zip(frame["id"], frame["text"], strict=True) if x for start, end in candidate_spans(x)
             ]
             yield pd.DataFrame(rows, columns=["id", "at", "candidate", "before", "after"])
 

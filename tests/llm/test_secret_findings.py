@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from dimforge.llm.secret_findings import find_candidates, find_secrets, train_filter
+from dimforge.llm.secret_findings import candidate_spans, find_candidates, find_secrets, train_filter
 
 
 def finding(rng):
@@ -27,4 +27,16 @@ def test_filter_on_held_out_findings(spark):
 def test_odd_rows(spark):
     rows = [(1, None), (None, "x" * 200_000 + " key " + "a1" * 10), (2, ""), (2, "a1" * 8 + " " + "b2" * 8), (3, "longwordwithoutanydigit")]
     found = find_candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted((str(r["doc_id"]), r["at"], r["candidate"]) for r in found) == [("2", 0, "a1" * 8), ("2", 17, "b2" * 8), ("None", 200_005, "a1" * 10)]
+    assert sorted((str(r["doc_id"]), r["at"], r["candidate"]) for r in found) == [("2", 0, "a1" * 8), ("2", 17, "b2" * 8), ("3", 0, "longwordwithoutanydigit"), ("None", 0, "x" * 200_000), ("None", 200_005, "a1" * 10)]
+
+
+def test_every_form_of_assignment_is_found():
+    # Made-up credentials.
+    key, letters = "ghp_16C7e42F292c6912E7", "qWertZuiopAsdfGhjklY"
+    forms = {
+        f"TOKEN={key}\n": key, f"AWS_SECRET_ACCESS_KEY={key}": key, f"https://host.example/?access_token={key}&page=2": key, f"see {letters} there": letters, f"x={letters}==": letters + "==",
+        "password=hunter2\n": "hunter2", "the password is hunter2.": "hunter2", '{"password": "two words"}': "two words", "pwd: 'a&b,c;d'": "a&b,c;d", "Authorization: Basic dXNlcjpwdw==": "dXNlcjpwdw==",
+    }
+    for text, secret in forms.items():
+        assert secret in [text[a:b] for a, b in candidate_spans(text)], text
+    assert candidate_spans("-" * 40 + " short words " + "=" * 40) == []
