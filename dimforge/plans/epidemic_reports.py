@@ -402,5 +402,5 @@ def trending_terms_weekly(tweets: DataFrame, k: int = 20) -> DataFrame:
     levels = risen.groupBy("week_start", "gain").agg(F.count(F.lit(1)).alias("_words"))
     top = levels.withColumn("_above", F.coalesce(F.sum("_words").over(above), F.lit(0))).where(F.col("_above") < k)
     return risen.join(top, ["week_start", "gain"]).select(
-        "week_start", "word", "posts", "previous_posts", "gain"
+        "week_start", "word", "posts", "previous_posts", "gain", (F.col("_above") + 1).cast("int").alias("rank")
     )
