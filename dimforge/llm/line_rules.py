@@ -2,7 +2,8 @@
 
 A line fails if it is navigation (short items between separators or links of a
 menu), boilerplate (notices of licences, cookies, copyright), full of symbols,
-or a longer run of words without any punctuation. Failing lines go. A document
+or a longer run of words without any punctuation. A sentence that goes on over several lines counts as one
+there, and scripts that do without punctuation are left alone. Failing lines go. A document
 is rejected if it is too short or repetitive from the start, or if
 cleaning takes away more than the permitted share of its characters.
 """
@@ -19,8 +20,21 @@ from dimforge.llm.words import WHITE_SPACE, let, once, without, words
 
 SYMBOLS = "#*$%&|<>"
 SENTENCE_MARKS = ".,;:!?…。！？،؟।"
-#: Parts of notices, compared with the lower-cased line.
-NOTICES = ("licensed under the", "all rights reserved", "copyright", "©", "cookies", "terms of use", "terms of service", "privacy policy", "enable javascript", "powered by")
+END_MARKS = ".!?…。！？؟।"
+#: What may follow the end of a sentence.
+CLOSING = " \t\r\"'”’»)]"
+#: Scripts that are written without marks between sentences, or with marks of their own.
+UNMARKED_SCRIPTS = r"[\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+#: Phrases of notices, compared with the lower-cased line. Single words such as cookies would also match prose about them.
+NOTICES = (
+    "licensed under the", "all rights reserved", "copyright ©", "copyright (c)", "© copyright", "copyright 19", "copyright 20", "© 19", "© 20", "©19", "©20",
+    "we use cookies", "uses cookies", "use of cookies", "accept cookies", "accept all cookies", "cookies to improve", "cookies to ensure", "enable cookies",
+    "our terms of", "our privacy policy", "please enable javascript", "enable javascript to", "powered by wordpress",
+)
+#: Every notice has one of these; few other lines do.
+NOTICE_WORDS = ("licensed", "rights", "copyright", "©", "cookies", "our ", "javascript", "powered")
+#: How short lines of notices begin.
+LINKS = ("terms of use", "terms of service", "privacy policy", "powered by", "copyright", "©", "cookies", "cookie policy")
 #: What links of menus say.
 MENU = ("home", "menu", "login", "log in", "sign in", "sign up", "search", "next", "previous", "share", "skip to content", "skip to main content", "back to top")
 
@@ -40,12 +54,25 @@ def repeated_window_words(tokens: Column, width: int = 3) -> Column:
     return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(let(sorted_windows(h), covered)))
 
 
-def fails(line: Column) -> Column:
-    """Whether a line is something other than prose. A line without words passes."""
+def unpunctuated(lines: Column) -> Column:
+    """For every line, "u" if neither it nor the sentence that it is part of has a punctuation mark, "p" if only the sentence has one."""
+    ended = lambda x: F.substring(F.rtrim(x, F.lit(CLOSING)), -1, 1).isin(*END_MARKS)
+    state = lambda x: F.when(F.length(without(x, SENTENCE_MARKS)) < F.length(x), F.when(ended(x), "e").otherwise("m")).when(F.length(without(x, WHITE_SPACE)) == 0, "b").otherwise("u")
+    states = F.array_join(F.transform(lines, state), "")
+    # A line goes on in the next one with a mark, or comes from one whose sentence has not ended.
+    before_mark = F.reverse(F.regexp_replace(F.reverse(states), r"(?<=[em])u|\G(?!^)u", "p"))
+    return F.split(F.regexp_replace(before_mark, r"(?<=m)u|\G(?!^)u", "p"), "")
+
+
+def fails(line: Column, state: Column) -> Column:
+    """Whether a line is something other than prose; `state` is its letter from ``unpunctuated``. A line without words passes."""
     spaces = F.length(line) - F.length(without(line, " "))
     symbols = F.length(line) - F.length(without(line, SYMBOLS))
-    notice = lambda low: reduce(or_, (F.contains(low, F.lit(x)) for x in NOTICES))
-    return (5 * symbols > spaces + 1) | ((spaces > 2) & (F.length(without(line, SENTENCE_MARKS)) == F.length(line))) | ((spaces < 60) & let(F.lower(line), notice)) | ((spaces < 6) & F.lower(F.trim(line)).isin(*MENU))
+    any_of = lambda low, parts: reduce(or_, (F.contains(low, F.lit(x)) for x in parts))
+    notice = lambda low: (any_of(low, NOTICE_WORDS) & any_of(low, NOTICES)) | ((spaces < 6) & reduce(or_, (F.startswith(F.ltrim(low), F.lit(x)) for x in LINKS)))
+    # The same few words again and again are no part of a sentence.
+    repetitive = (spaces > 2) & state.isin("u", "p") & let(F.split(line, " "), lambda w: 2 * F.size(F.array_distinct(w)) < F.size(w))
+    return (5 * symbols > spaces + 1) | ((spaces > 2) & (state == "u") & ~F.rlike(line, F.lit(UNMARKED_SCRIPTS))) | repetitive | ((spaces < 60) & let(F.lower(line), notice)) | ((spaces < 6) & F.lower(F.trim(line)).isin(*MENU))
 
 
 def judge_lines(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated_percent: int = 50, max_lost_percent: int = 50) -> DataFrame:
@@ -70,7 +97,7 @@ def judge_lines(docs: DataFrame, text: str = "text", min_words: int = 50, max_re
             F.length(without(value, WHITE_SPACE)).cast("long").alias("word_chars"),
             (F.length(value) - F.length(without(value, SYMBOLS))).cast("long").alias("n_symbols"),
             let(full, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-            F.array_join(F.filter(lines, lambda x: ~fails(x)), "\n").alias("clean"),
+            let(unpunctuated(lines), lambda states: F.array_join(F.filter(lines, lambda x, i: ~fails(x, F.get(states, i))), "\n")).alias("clean"),
         )),
     )
     q = F.col("quality")

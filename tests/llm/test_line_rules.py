@@ -42,5 +42,14 @@ def test_failing_lines_go_and_junk_is_rejected(spark):
     assert not found[None]["kept"]
 
 
+def test_prose_in_short_or_wrapped_lines_stays(spark):
+    wrapped = "I wandered lonely as a cloud\nthat floats on high over vales and hills,\nwhen all at once I saw a crowd\na host of golden daffodils\n\n"
+    prose = [wrapped, "Bake the cookies for ten minutes.\n", "The law of copyright protects authors.\n", "The mill is powered by water.\n", "แมว กิน ปลา ใน บ้าน\n"]
+    junk = ["We use cookies on this site.\n", "Copyright © Someone\n", "\nProducts Support Company Careers Press\n\n", "of the of the of the of the\n"]
+    text = PROSE + ".\n" + "".join(prose) + "".join(junk) + "End."
+    clean = judge_lines(spark.createDataFrame([(text,)], "text string")).first()["quality"]["clean"]
+    assert clean == PROSE + ".\n" + "".join(prose) + "\n\nEnd."
+
+
 def test_empty_table(spark):
     assert judge_lines(spark.createDataFrame([], "text string")).count() == 0
