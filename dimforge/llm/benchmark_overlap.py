@@ -18,6 +18,10 @@ from dimforge.llm.words import without, words
 MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 8), (0, 1, 2, 5, 7, 8), (0, 3, 4, 5, 7, 9))
 SPAN = 10
 SLOTS = 1 << 18
+#: Items of fewer words are common phrases.
+SHORTEST = 3
+#: So many words in a row, of which so many agree, are a quotation, however long the item is.
+QUOTED, QUOTED_AGREE = 13, 11
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>`_~“”‘’«»¿¡…"
 
 
@@ -43,15 +47,28 @@ def slot(value: Column) -> Column:
     return value.bitwiseAND(SLOTS - 1)
 
 
+def short_overlaps(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows (text_hash, item, matched, compared) for texts that contain all words of an item of fewer than SPAN words in a row."""
+    short = items.where(F.size("words").between(SHORTEST, SPAN - 1)).select("item", F.size("words").alias("matched"), F.xxhash64("words").alias("hash"))
+    lengths = [r[0] for r in short.select("matched").distinct().collect()]
+    runs_of = lambda n: F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1))), lambda i: F.xxhash64(F.slice("words", i, n)))
+    runs = [runs_of(n) for n in lengths]
+    filled = short.groupBy(slot(F.col("hash")).alias("slot")).agg(F.bit_or(marks(F.col("hash"))).alias("bits"))
+    found = texts.select("text_hash", F.explode(F.array_distinct(F.concat(*runs)) if runs else F.array().cast("array<long>")).alias("hash"))
+    likely = found.withColumn("slot", slot(F.col("hash"))).join(F.broadcast(filled), "slot").where(F.col("bits").bitwiseAND(marks(F.col("hash"))) == marks(F.col("hash")))
+    return likely.join(short, "hash").select("text_hash", "item", "matched", F.col("matched").alias("compared"))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", min_percent: int = 60, min_words: int = 20, around: int = 64) -> DataFrame:
     """Rows (text_hash, item, matched, compared) for texts that contain a benchmark item.
 
     text_hash is ``xxhash64`` of the text. A text contains an item if,
     laid over each other at a hit, at least `min_percent` of the item's words agree,
-    or `min_words` of them and half of those compared. `around` words on either side of
-    the hit are compared. Items of fewer than SPAN words are too short to tell and match nothing.
+    or `min_words` of them and half of those compared, or QUOTED_AGREE of any QUOTED words in a row. `around` words on either side of
+    the hit are compared. Items of fewer than SPAN words must occur as a whole, and those of fewer than SHORTEST match nothing.
     """
-    items = benchmark.select(F.col(item_id).alias("item"), plain_words(F.col(item_text)).alias("words")).where(F.size("words") >= SPAN)
+    every = benchmark.select(F.col(item_id).alias("item"), plain_words(F.col(item_text)).alias("words"))
+    items = every.where(F.size("words") >= SPAN)
     wanted = seeds(items)
     # At most SLOTS rows of two numbers, however large the benchmark.
     filled = wanted.groupBy(slot(F.col("hash")).alias("slot")).agg(F.bit_or(marks(F.col("hash"))).alias("bits"))
@@ -69,9 +86,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     # One comparison for each way of laying an item over a text.
     placed = hits.join(sides, "hash").groupBy("text_hash", "item", "length", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.min_by(F.struct("near", "before", "item_near", "item_before"), F.struct("at", "hash")).alias("hit"))
     h = F.col("hit")
-    agree = F.aggregate(
-        F.transform(h["item_near"], lambda w, i: F.coalesce((w == F.get(h["near"], i - h["item_before"] + h["before"])).cast("int"), F.lit(0))), F.lit(0), lambda n, x: n + x
-    )
-    compared = placed.select("text_hash", "item", agree.alias("matched"), F.size(h["item_near"]).alias("compared"), "length")
-    enough = (100 * F.col("matched") >= min_percent * F.least("length", "compared")) | ((F.col("matched") >= min_words) & (2 * F.col("matched") >= F.col("compared")))
-    return compared.where(enough).groupBy("text_hash").agg(F.max_by(F.struct("item", "matched", "compared"), F.struct("matched", "item")).alias("best")).select("text_hash", "best.*")
+    flags = F.transform(h["item_near"], lambda w, i: F.coalesce((w == F.get(h["near"], i - h["item_before"] + h["before"])).cast("int"), F.lit(0)))
+    total = lambda values: F.aggregate(values, F.lit(0), lambda n, x: n + x)
+    laid = placed.select("text_hash", "item", "length", flags.alias("flags"))
+    quoted = F.exists(F.sequence(F.lit(1), F.greatest(F.size("flags") - QUOTED + 1, F.lit(1))), lambda i: total(F.slice("flags", i, QUOTED)) >= QUOTED_AGREE)
+    compared = laid.select("text_hash", "item", total(F.col("flags")).alias("matched"), F.size("flags").alias("compared"), "length", quoted.alias("quoted"))
+    enough = (100 * F.col("matched") >= min_percent * F.least("length", "compared")) | ((F.col("matched") >= min_words) & (2 * F.col("matched") >= F.col("compared"))) | F.col("quoted")
+    found = compared.where(enough).select("text_hash", "item", "matched", "compared").unionByName(short_overlaps(texts, every))
+    return found.groupBy("text_hash").agg(F.max_by(F.struct("item", "matched", "compared"), F.struct("matched", "item")).alias("best")).select("text_hash", "best.*")

@@ -38,3 +38,10 @@ def test_odd_rows(spark):
     assert found_in(spark, texts, items) == {0: None, 1: None, 2: 1, 3: 1, 4: 1, 5: None, 6: 1, 7: None}
     assert set(found_in(spark, texts, []).values()) == {None}
     assert found_in(spark, [], items) == {}
+
+
+def test_parts_of_long_items_and_whole_short_items(spark):
+    long = [f"w{i}" for i in range(200)]
+    items = [(1, " ".join(long)), (2, " ".join(f"v{i}" for i in range(59))), (3, "Who wrote the red book?")]
+    texts = ["a b c " + " ".join(long[70:138]) + " d e f", "x " + " ".join(f"v{i}" for i in range(20, 49)) + " y" * 40, "They ask who wrote the red book today", "who wrote the book", " ".join(long[70:80]) + " z" * 60]
+    assert found_in(spark, texts, items) == {0: 1, 1: 2, 2: 3, 3: None, 4: None}
