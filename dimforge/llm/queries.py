@@ -5,17 +5,24 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.benchmark_overlap import benchmark_overlaps
+from dimforge.llm.centroids import assigned, fit_centroids
+from dimforge.llm.collocations import collocations
 from dimforge.llm.html_text import extract_text
 from dimforge.llm.line_rules import judge_lines
 from dimforge.llm.repeated_passages import remove_repeated_passages
 from dimforge.llm.sharding import even_tree, grown_tree, number_rows, placed
 from dimforge.llm.similar_documents import similar_documents
 from dimforge.llm.source_mixing import mix_sources
+from dimforge.llm.storage import stored
+from dimforge.llm.top_products import top_products
 from dimforge.llm.toxicity import held_out, learn_grammar, toxicity
+from dimforge.llm.vectors import whole_vectors
 from dimforge.llm.words import words
 
 
@@ -79,3 +86,27 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its main text."""
     pages = extract_text(table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding of 64 components, its nearest of 40 centroids after five rounds, and how close the clusters are."""
+    vectors = stored(whole_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", size=64), "vectors")
+    centroids = fit_centroids(vectors, F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256), clusters=40, rounds=5)
+    placed_vectors = stored(assigned(vectors, centroids), "clustered-vectors")
+    digests = [(k, hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()) for k, c in enumerate(centroids.tolist())]
+    clusters = placed_vectors.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    total = clusters.agg(F.try_sum("cluster_inertia")).first()[0]
+    named = clusters.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    # One row for each of the 40 clusters.
+    return placed_vectors.join(F.broadcast(named), "cluster").select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, data_dir, "documents"), min_count=100, top=2000)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest inner product."""
+    vectors = whole_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return top_products(vectors, F.col("id") % 50 == 0, k=5).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
