@@ -4,7 +4,9 @@ Each mask selects some of the positions of a short run of words. Runs that
 agree in the selected words have equal hashes, whatever stands in the
 others. Hashes of the benchmark are summed up in a filter of bounded size, which lets few
 other runs of the documents pass; only those are joined with the benchmark by hash.
-Around every hit, document and benchmark item are then compared word by word.
+Around the hits, document and benchmark item are then compared word by word, stretch by stretch.
+
+Scripts that put no spaces between words, such as Chinese or Thai, are compared letter by letter.
 """
 
 from __future__ import annotations
@@ -23,11 +25,15 @@ SHORTEST = 3
 #: So many words in a row, of which so many agree, are a quotation, however long the item is.
 QUOTED, QUOTED_AGREE = 13, 11
 PUNCTUATION = ".,;:!?\"'()[]{}*#$%&|<>`_~“”‘’«»¿¡…"
+#: Letters of South-East and East Asian scripts without spaces, and the marks between them.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
+UNSPACED_MARKS = r"[\u3000-\u303F\uFF01-\uFF0F\uFF1A-\uFF20]"
 
 
 def plain_words(text: Column) -> Column:
-    """Lower-cased words without punctuation."""
-    return words(without(F.lower(text), PUNCTUATION))
+    """Lower-cased words without punctuation; each letter of an unspaced script is a word."""
+    spaced = F.regexp_replace(F.regexp_replace(text, UNSPACED_MARKS, " "), f"({UNSPACED})", " $1 ")
+    return words(without(F.lower(F.when(F.rlike(text, F.lit(UNSPACED)), spaced).otherwise(text)), PUNCTUATION))
 
 
 def seeds(rows: DataFrame) -> DataFrame:
@@ -65,7 +71,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     text_hash is ``xxhash64`` of the text. A text contains an item if,
     laid over each other at a hit, at least `min_percent` of the item's words agree,
     or `min_words` of them and half of those compared, or QUOTED_AGREE of any QUOTED words in a row. `around` words on either side of
-    the hit are compared. Items of fewer than SPAN words must occur as a whole, and those of fewer than SHORTEST match nothing.
+    a hit are compared, and each stretch of the item that has a hit is judged by itself, however far it is from the first.
+    Items of fewer than SPAN words must occur as a whole, and those of fewer than SHORTEST match nothing.
+
+    Equal texts have one row. Null and empty texts and items match nothing, repeated items count once, and of several
+    items the one with the most agreeing words is named, of these the greatest.
     """
     every = benchmark.select(F.col(item_id).alias("item"), plain_words(F.col(item_text)).alias("words"))
     items = every.where(F.size("words") >= SPAN)
@@ -83,8 +93,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
         .select("text_hash", "hash", "at", near().alias("near"), F.least(F.col("at"), F.lit(around)).alias("before"))
     )
     sides = wanted.select("hash", "item", F.size("words").alias("length"), F.col("at").alias("item_at"), near().alias("item_near"), F.least(F.col("at"), F.lit(around)).alias("item_before"))
-    # One comparison for each way of laying an item over a text.
-    placed = hits.join(sides, "hash").groupBy("text_hash", "item", "length", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.min_by(F.struct("near", "before", "item_near", "item_before"), F.struct("at", "hash")).alias("hit"))
+    # One comparison for each way of laying an item over a text, and each stretch of the item: the words around
+    # its first hit reach past the last hit that it can have.
+    stretch = F.floor(F.col("item_at") / (around - QUOTED)).alias("stretch")
+    placed = hits.join(sides, "hash").groupBy("text_hash", "item", "length", (F.col("at") - F.col("item_at")).alias("shift"), stretch).agg(F.min_by(F.struct("near", "before", "item_near", "item_before"), F.struct("at", "hash")).alias("hit"))
     h = F.col("hit")
     flags = F.transform(h["item_near"], lambda w, i: F.coalesce((w == F.get(h["near"], i - h["item_before"] + h["before"])).cast("int"), F.lit(0)))
     total = lambda values: F.aggregate(values, F.lit(0), lambda n, x: n + x)
