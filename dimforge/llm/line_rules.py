@@ -1,9 +1,10 @@
 """Clean texts line by line, then judge them by what is left.
 
-A line fails if it is navigation (short items between separators or links of a
-menu), boilerplate (notices of licences, cookies, copyright), full of symbols,
-or a longer run of words without any punctuation. A sentence that goes on over several lines counts as one
-there, and scripts that do without punctuation are left alone. Failing lines go. A document
+A line fails if it is navigation (short items between bars, a row of capitalised links),
+boilerplate (notices of licences, cookies, copyright), words with symbols stuck to them, shouting,
+the same few words again and again, or a very long run of words without any punctuation. Headings, list items, verse, prices and
+rows of tables are none of these. A sentence that goes on over several lines counts as one,
+and scripts that do without punctuation are left alone. Failing lines go. A document
 is rejected if it is too short or repetitive from the start, or if
 cleaning takes away more than the permitted share of its characters.
 """
@@ -33,8 +34,12 @@ NOTICES = (
 )
 #: Every notice has one of these; few other lines do.
 NOTICE_WORDS = ("licensed", "rights", "copyright", "©", "cookies", "our ", "javascript", "powered")
-#: How short lines of notices begin.
-LINKS = ("terms of use", "terms of service", "privacy policy", "powered by", "copyright", "©", "cookies", "cookie policy")
+#: How links to notices begin.
+LINKS = ("terms of use", "terms of service", "privacy policy", "cookie policy", "powered by", "©")
+#: Three equal symbols behind a word, as no markup and no currency has them.
+STUCK = r"[^\s#*$%&|<>]([#*$%&|<>])\1\1"
+#: So many words without any mark are no sentence, heading or verse.
+UNMARKED_WORDS = 40
 #: What links of menus say.
 MENU = ("home", "menu", "login", "log in", "sign in", "sign up", "search", "next", "previous", "share", "skip to content", "skip to main content", "back to top")
 
@@ -66,13 +71,19 @@ def unpunctuated(lines: Column) -> Column:
 
 def fails(line: Column, state: Column) -> Column:
     """Whether a line is something other than prose; `state` is its letter from ``unpunctuated``. A line without words passes."""
-    spaces = F.length(line) - F.length(without(line, " "))
-    symbols = F.length(line) - F.length(without(line, SYMBOLS))
+    count = lambda x, what: F.length(x) - F.length(without(x, what))
+    spaces, symbols = count(line, " "), count(line, SYMBOLS)
     any_of = lambda low, parts: reduce(or_, (F.contains(low, F.lit(x)) for x in parts))
-    notice = lambda low: (any_of(low, NOTICE_WORDS) & any_of(low, NOTICES)) | ((spaces < 6) & reduce(or_, (F.startswith(F.ltrim(low), F.lit(x)) for x in LINKS)))
+    notice = lambda low: (any_of(low, NOTICE_WORDS) & any_of(low, NOTICES)) | ((spaces < 6) & (state == "u") & reduce(or_, (F.startswith(F.ltrim(low), F.lit(x)) for x in LINKS)))
+    littered = (symbols > 2) & (5 * symbols > spaces + 1) & F.rlike(line, F.lit(STUCK)) & ~F.startswith(F.ltrim(line), F.lit("***"))
+    # Rows of tables begin with a bar or hold numbers.
+    bars = (symbols > 1) & let(count(line, "|"), lambda n: (n > 1) & (spaces < 6 * n)) & ~F.rlike(line, F.lit(r"^\s*\||[0-9]"))
+    shouting = F.contains(line, F.lit("!!")) & (3 * (F.length(line) - F.length(F.replace(line, F.lit("!!"), F.lit("!")))) > spaces + 1) & (spaces > 2)
+    links = (spaces > 3) & ~F.rlike(line, F.lit(r"(?:^|\s)[\p{Ll}#*•-]"))
+    unmarked = (spaces > 2) & (state == "u") & ((spaces >= UNMARKED_WORDS) | links) & ~F.rlike(line, F.lit(UNMARKED_SCRIPTS))
     # The same few words again and again are no part of a sentence.
-    repetitive = (spaces > 2) & state.isin("u", "p") & let(F.split(line, " "), lambda w: 2 * F.size(F.array_distinct(w)) < F.size(w))
-    return (5 * symbols > spaces + 1) | ((spaces > 2) & (state == "u") & ~F.rlike(line, F.lit(UNMARKED_SCRIPTS))) | repetitive | ((spaces < 60) & let(F.lower(line), notice)) | ((spaces < 6) & F.lower(F.trim(line)).isin(*MENU))
+    repetitive = (spaces > 2) & state.isin("u", "p") & ~F.startswith(line, F.lit("|")) & let(F.split(line, " "), lambda w: 2 * F.size(F.array_distinct(w)) < F.size(w))
+    return littered | bars | shouting | unmarked | repetitive | ((spaces < 60) & let(F.lower(line), notice)) | ((spaces < 6) & F.lower(F.trim(line)).isin(*MENU))
 
 
 def judge_lines(docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated_percent: int = 50, max_lost_percent: int = 50) -> DataFrame:

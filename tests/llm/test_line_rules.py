@@ -51,5 +51,38 @@ def test_prose_in_short_or_wrapped_lines_stays(spark):
     assert clean == PROSE + ".\n" + "".join(prose) + "\n\nEnd."
 
 
+# A made-up page with headings, lists, prices, a table and verse, and the lines around it that are no prose.
+PAGE = """# Introduction
+Research & Development
+Profits rose 5%.
+It cost $5.
+Tea $3 & cake $4 | all day
+* first item
+* second item with more words than the first
+Early life and education
+| Fruit | Price |
+| --- | --- |
+| Apples | $3 |
+Pears | $2 | each
+***Note***
+Copyright law protects authors.
+Cookies need butter
+the fog comes on little cat feet
+it sits looking over harbor and city
+on silent haunches and then moves on
+What a day! Rain, wind and snow!!
+"""
+JUNK = ["Home | News | Sports | Contact", "the%%% old&&& house*** is$$$ empty", "BUY!! NOW!! CHEAP!! WATCHES!!", "Products Support Company Careers Press", "We use cookies to improve your visit", "Privacy policy and terms", "key word " * 5 + "end", " ".join(f"tag{i}" for i in range(60))]
+
+
+def test_markup_prices_and_verse_stay_and_junk_goes(spark):
+    around = PAGE.split("\n")
+    mixed = "\n".join(x for i, line in enumerate(around) for x in ([line, "", JUNK[i], ""] if i < len(JUNK) else [line]))
+    rows = spark.createDataFrame([(PROSE + ".\n" + PAGE,), (PROSE + ".\n" + mixed,)], "text string")
+    whole, cleaned = (r["quality"] for r in judge_lines(rows).collect())
+    assert whole["kept"] and whole["clean"] == PROSE + ".\n" + PAGE
+    assert [x for x in cleaned["clean"].split("\n") if x] == [x for x in (PROSE + ".\n" + PAGE).split("\n") if x]
+
+
 def test_empty_table(spark):
     assert judge_lines(spark.createDataFrame([], "text string")).count() == 0
