@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from dimforge.catalog import epidemic as epidemic_queries
 from dimforge.catalog import music as music_queries
 from dimforge.operators import quality
-from dimforge.plans import audits, jobs, upkeep
+from dimforge.operators.windows import running_totals
+from dimforge.plans import audits, jobs, listener_sketches, upkeep
 from dimforge.plans import music as M
 from dimforge.session import ensure_checkpoint_dir
 from dimforge.sinks.parquet import TableStore
@@ -79,6 +80,19 @@ def late_song_backfill(spark: SparkSession, data_dir: str, later_from: str = "so
     return upkeep.backfill_songs(src.song_catalog.where(F.col("source_file") >= later_from), store)
 
 
+def song_play_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All played songs from most to least played, with the share of all plays that the leading songs make up."""
+    log = M.plays(Sources(spark, data_dir).listen_log).where("artist is not null and song is not null")
+    counts = log.groupBy("artist", "song").agg(F.count("*").alias("plays"))
+    return running_totals(counts, [F.desc("plays"), F.asc("artist"), F.asc("song")], "plays", _store(spark, "concentration"), "songs_by_plays")
+
+
+def listeners_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and estimated distinct listeners from any day to any other."""
+    days = listener_sketches.store_daily_listeners(Sources(spark, data_dir).listen_log, _store(spark, "listeners"))
+    return listener_sketches.listeners_in_ranges(days)
+
+
 def log_events_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "log-stage")
     return store.write("staging_events", stage_log_events(Sources(spark, data_dir).listen_log), "replace")
@@ -185,6 +199,18 @@ PLAYS_FOR_RUN_DAY_SQL = r"""
 SELECT userId, sessionId, itemInSession, ts, artist, song, level, log_file FROM listen_log
 WHERE page = 'NextSong' AND contains(log_file, '2024-03-10')"""
 
+SONG_PLAY_CONCENTRATION_SQL = r"""
+WITH c AS (SELECT artist, song, count(*) AS plays FROM listen_log WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL GROUP BY ALL),
+o AS (SELECT *, row_number() OVER w AS position, sum(plays) OVER w AS plays_so_far FROM c WINDOW w AS (ORDER BY plays DESC, encode(artist), encode(song)))
+SELECT position, artist, song, plays, plays_so_far, plays_so_far / (SELECT sum(plays) FROM c) AS share_so_far FROM o"""
+
+#: With the exact number of listeners.
+LISTENERS_ANY_RANGE_SQL = r"""
+WITH p AS (SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, userId FROM listen_log WHERE page = 'NextSong' AND ts IS NOT NULL AND userId <> ''),
+d AS (SELECT DISTINCT day FROM p)
+SELECT a.day AS first_day, b.day AS last_day, count(*) AS plays, CAST(count(DISTINCT userId) AS DOUBLE) AS listeners
+FROM d a JOIN d b ON a.day <= b.day JOIN p ON p.day BETWEEN a.day AND b.day GROUP BY ALL"""
+
 LOG_EVENTS_STAGE_SQL = r"""
 SELECT artist, auth, firstName AS first_name, gender, itemInSession AS item_in_session, lastName AS last_name,
        length, level, location, method, page, registration, sessionId AS session_id, song, status, ts,

@@ -13,7 +13,7 @@ def _col(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """True for '' and for text made only of white space (never for NULL)."""
-    return F.regexp_like(_col(c), F.lit(r"^\s*$"))
+    return F.regexp_like(_col(c), F.lit(r"\A\s*\z"))
 
 
 def blank_to_null(c: Column | str) -> Column:

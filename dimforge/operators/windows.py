@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.sinks.parquet import TableStore
+
 HOUR_MS = 3_600_000
 
 
@@ -168,3 +170,24 @@ def gap_session_spans(df: DataFrame, key: str, ts_ms: str, gap_ms: int) -> DataF
         F.max("_end").alias("session_end_ms"),
         F.sum("_n").alias("events"),
     ).drop("_session")
+
+
+def running_totals(rows: DataFrame, order: list[Column], amount: str, store: TableStore, name: str) -> DataFrame:
+    """Number all rows in a total order and add up ``amount`` so far; return the stored table, which is in that order.
+
+    Adds ``position`` from 1, ``<amount>_so_far`` and ``share_so_far``. Rows are dealt to ranges of the order, each
+    numbered by itself and shifted by the totals of the ranges before it, so no task sees all rows.
+    ``order`` must tell any two rows apart.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = store.write(f"{name}_ranges", rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()), "replace")
+    totals = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.sum(amount).alias("amount"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row for each range
+    everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = totals.select("_range", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("_rows"), F.coalesce(F.sum("amount").over(before), F.lit(0)).alias("_amount"), F.sum("amount").over(everything).alias("_all"))
+    inside = Window.partitionBy("_range").orderBy(*order)
+    so_far = F.col("_amount") + F.sum(amount).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    placed = ranged.join(F.broadcast(starts), "_range").select(
+        (F.col("_rows") + F.row_number().over(inside)).alias("position"), *rows.columns, so_far.alias(f"{amount}_so_far"), (so_far / F.col("_all")).alias("share_so_far")
+    )
+    return store.write(name, placed.repartitionByRange(ranges, "position").sortWithinPartitions("position"), "replace")

@@ -3,9 +3,8 @@
 Inputs are the raw tables; outputs are conformed to the country list: a
 free-text country is resolved by its name or either code, and a resolved row
 takes the list's canonical name unless the list's 3-letter code is missing.
-Lookups (country list, gazetteer) are small and broadcast after a size check;
-fact-sized inputs (case reports, posts) are joined map-side and aggregated
-with partial aggregation, so no step shuffles raw rows by country.
+Lookups (country list, gazetteer) are joined plainly: Spark broadcasts them while they are
+small, and fact-sized inputs (case reports, posts) are aggregated before they are shuffled.
 """
 
 from __future__ import annotations

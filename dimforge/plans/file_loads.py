@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,7 +10,9 @@ from dimforge.functions import round_half_away
 from dimforge.plans.audits import column_profile
 from dimforge.sinks.declared import breaches, column
 from dimforge.sinks.parquet import TableStore
-from dimforge.sources.files import read_csv_text, read_json_by_name, split_by_budget, stage_typed
+from dimforge.plans.music import integer_user_id
+from dimforge.sources.files import json_fields, read_csv_text, read_json_by_name, read_json_by_paths, read_json_fields, split_by_budget, stage_typed
+from dimforge.sources.staging import snake_case
 from dimforge.tables import SCHEMAS
 
 SONG_TEXT_BYTES = 256
@@ -71,3 +73,53 @@ def load_epidemic_csv(spark: SparkSession, folders: dict[str, str], store: Table
             rows = rows.withColumn("hospital_beds_per_1000", round_half_away("hospital_beds_per_1000").cast("int"))
         loaded[name] = store.write(f"staging_{name}", rows, "replace")
     return column_profile(loaded)
+
+
+#: Staged log events; lengths and registration times are whole numbers.
+LOG_EVENTS = T.StructType([
+    column(snake_case(f.name), {"length": T.DecimalType(18, 0), "registration": T.DecimalType(18, 0), "userId": T.IntegerType()}.get(f.name, f.dataType))
+    for f in SCHEMAS["listen_log"].fields if f.name != "log_file"
+])
+
+
+def read_path_list(spark: SparkSession, path: str) -> list[str]:
+    """The list of JSON paths in a file that holds one object with the field `jsonpaths`."""
+    return spark.read.json(path).select("jsonpaths").first()[0]
+
+
+def load_events_by_paths(spark: SparkSession, files: str, path_list: str, store: TableStore) -> DataFrame:
+    """Load JSON event logs into the declared table ``staging_events``; the nth path of a list fills the nth column.
+
+    A path that leads nowhere gives NULL, and fields without a path are ignored. Numbers that don't fit their
+    column become NULL, as do user ids that aren't whole numbers. Text stays as it is, and repeated rows stay.
+    """
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name == "user_id" else f.dataType) for f in LOG_EVENTS.fields])
+    rows = read_json_by_paths(spark, files, as_text, read_path_list(spark, path_list))
+    store.create("staging_events", LOG_EVENTS)
+    return store.write("staging_events", rows.withColumn("user_id", integer_user_id("user_id")), "append")
+
+
+def load_drifting_logs(spark: SparkSession, deliveries: str, delivery: str, store: TableStore) -> DataFrame:
+    """Load JSON deliveries whose fields change over time into one table, and report how each differs from the one before.
+
+    `deliveries` holds a folder ``<delivery>=<name>`` for each delivery. No schema is declared: one aggregate over all rows finds
+    the fields of every delivery. A field is a number if all its values are, else text. The table ``events`` has
+    all fields of all deliveries; where the type of a field differs between them, it holds text. Returns rows (delivery, field, change,
+    old_type, new_type) for fields that are new, gone or retyped against the delivery before in the order of
+    names; the first is compared with nothing.
+    """
+    rows = read_json_fields(spark, deliveries, delivery)
+    fields = store.write("fields", json_fields(rows, delivery), "replace")
+    merged = fields.groupBy("field").agg(F.when(F.bool_and("is_number"), F.when(F.bool_and("is_whole"), "bigint").otherwise("double")).otherwise("string").alias("type"))
+    columns = sorted((r["field"], r["type"]) for r in merged.collect())  # one for each field
+    escaped = lambda name: name.replace("\\", "\\\\").replace("'", "\\'")
+    store.write("events", rows.select(delivery, *(F.try_variant_get("row", f"$['{escaped(name)}']", kind).alias(name) for name, kind in columns)), "replace")
+
+    # One row for each delivery.
+    order = fields.select(delivery).distinct().withColumn("number", F.row_number().over(Window.orderBy(delivery)))
+    kind = F.when(F.col("is_number"), "number").otherwise("text")
+    numbered = fields.join(order, delivery).select("number", "field", kind.alias("type"))
+    before = numbered.select((F.col("number") + 1).alias("number"), "field", F.col("type").alias("old_type"))
+    both = numbered.withColumnRenamed("type", "new_type").join(before, ["number", "field"], "full").where(~F.col("old_type").eqNullSafe(F.col("new_type")))
+    change = F.when(F.col("old_type").isNull(), "new").when(F.col("new_type").isNull(), "gone").otherwise("retyped")
+    return both.join(order, "number").select(delivery, "field", change.alias("change"), "old_type", "new_type")

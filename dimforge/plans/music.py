@@ -12,9 +12,8 @@ built under three conventions a team may have to serve side by side:
   decimals, Sunday as weekday 0.
 
 "Plays" are log events with page 'NextSong'. The play-to-song match is an
-equi-join on (artist, title); the catalogue side is broadcast when its size
-check allows, else both sides shuffle on the match key and adaptive execution
-splits skewed keys.
+equi-join on (artist, title): Spark broadcasts a small catalogue, else both sides
+shuffle on the match key and adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ def plays(log: DataFrame) -> DataFrame:
 def integer_user_id(c: Column | str = "userId") -> Column:
     """userId text as an integer; '' and any non-integer text give NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(F.regexp_like(c, F.lit(r"^[+-]?[0-9]+$")), c.try_cast("int"))
+    return F.when(F.regexp_like(c, F.lit(r"\A[+-]?[0-9]+\z")), c.try_cast("int"))
 
 
 def _all_present(*cols: str) -> Column:

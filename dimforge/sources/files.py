@@ -73,6 +73,20 @@ def read_json_by_paths(
     )
 
 
+def read_json_fields(spark: SparkSession, path: str, partition: str) -> DataFrame:
+    """JSON lines as rows (partition text, row variant), from folders ``<partition>=<value>``."""
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField(partition, T.StringType())])
+    return spark.read.schema(schema).text(path).select(partition, F.try_parse_json("value").alias("row"))
+
+
+def json_fields(rows: DataFrame, partition: str) -> DataFrame:
+    """The fields that any row of a partition has: (partition, field, is_number, is_whole). Nulls are no values."""
+    values = rows.lateralJoin(rows.sparkSession.tvf.variant_explode(F.col("row").outer()))
+    kind = F.schema_of_variant("value")
+    number = kind.isin("BIGINT", "DOUBLE", "FLOAT") | F.startswith(kind, F.lit("DECIMAL"))
+    return values.where(kind != "VOID").groupBy(partition, F.col("key").alias("field")).agg(F.bool_and(number).alias("is_number"), F.bool_and(kind == "BIGINT").alias("is_whole"))
+
+
 def templated_paths(template: str, start: date, end: date | None = None) -> list[str]:
     """Fill ``{ds}``, ``{year}``, ``{month}``, ``{day}`` for each day of a run interval."""
     end = end or start
@@ -99,6 +113,18 @@ class ErrorBudgetExceeded(RuntimeError):
     """Raised before anything is written when rejects exceed the budget."""
 
 
+#: An encoding that has a character for every byte, so that reading loses nothing.
+BYTEWISE = "ISO-8859-1"
+
+
+def decode_utf8(c: Column) -> Column:
+    """Decode text that was read byte by byte as UTF-8. Each invalid sequence becomes '?'; a replacement character of the source stays."""
+    decoded = lambda x: F.translate(F.make_valid_utf8(F.encode(x, BYTEWISE).cast("string")), "\ufffd", "?")
+    genuine = "\ufffd".encode().decode(BYTEWISE)
+    whole = F.array_join(F.transform(F.split(c, genuine), decoded), "\ufffd")
+    return F.when(F.octet_length(c) == F.length(c), c).otherwise(whole)  # ASCII is the same in both
+
+
 def read_csv_text(
     spark: SparkSession,
     paths: str | list[str],
@@ -111,14 +137,15 @@ def read_csv_text(
 
     Quoted fields may hold the separator, doubled quotes and (with
     ``multiline``) newlines. ``multiline`` files cannot be split, so callers
-    repartition afterwards.
+    repartition afterwards. Texts are UTF-8; see :func:`decode_utf8` for bytes that aren't.
     """
     schema = T.StructType(
         [T.StructField(c, T.StringType(), True) for c in columns]
         + [T.StructField(CORRUPT, T.StringType(), True)]
     )
-    return (
+    raw = (
         spark.read.schema(schema)
+        .option("encoding", BYTEWISE)
         .option("header", header)
         .option("sep", sep)
         .option("quote", '"')
@@ -129,15 +156,15 @@ def read_csv_text(
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(paths)
     )
+    return raw.select(*(decode_utf8(F.col(c)).alias(c) for c in schema.names))
 
 
 NUL_MARKERS = ("\\N", "\u0000")
 
 
 def normalise_text(c: Column, markers: tuple[str, ...] = NUL_MARKERS) -> Column:
-    """Blank fields and those that are one of ``markers`` to NULL; invalid UTF-8 (read as U+FFFD) to '?'."""
-    repaired = F.translate(c, "�", "?")
-    return F.when(repaired.isin(*markers), F.lit(None).cast("string")).otherwise(blank_to_null(repaired))
+    """Blank fields and those that are one of ``markers`` become NULL; other text stays as it is."""
+    return F.when(c.isin(*markers), F.lit(None).cast("string")).otherwise(blank_to_null(c))
 
 
 def stage_typed(

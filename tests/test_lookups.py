@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -14,7 +15,10 @@ from dimforge.operators.quality import Check, ChecksFailed, enforce, run_checks
 
 def test_rewritten_lookup_is_seen_in_the_same_session(spark, sf0001, tmp_path):
     folder = str(tmp_path / "raw")
-    shutil.copytree(sf0001, folder)
+    os.makedirs(folder)
+    for name in os.listdir(sf0001):  # contents only: the source may be read-only
+        if name.endswith(".parquet"):
+            shutil.copyfile(f"{sf0001}/{name}", f"{folder}/{name}")
     assert epidemic.cases_history(spark, folder).where("country_code is not null").count() > 0
     path = f"{folder}/country_codes.parquet"
     empty = spark.read.parquet(path).limit(0).toPandas()

@@ -101,7 +101,7 @@ def test_stage_typed_rejects_unreadable_values_with_a_reason(spark):
 
 def test_normalise_text_markers_blanks_and_bad_bytes(spark):
     df = spark.createDataFrame([("\\N",), ("   ",), ("a�b",), ("x",), (None,)], "v string")
-    assert [r[0] for r in df.select(normalise_text(F.col("v"))).collect()] == [None, None, "a?b", "x", None]
+    assert [r[0] for r in df.select(normalise_text(F.col("v"))).collect()] == [None, None, "a�b", "x", None]
 
 
 def test_templated_paths_fill_each_day():
@@ -117,7 +117,8 @@ def test_csv_dirty_fields(spark, scratch):
     folder = _folder(scratch, "dirty-csv")
     os.makedirs(folder)
     # A made-up export: quoted newline, doubled quote, blank line, empty quoted
-    # field, spaces only, a NUL marker and one byte that is not UTF-8.
+    # field, spaces only, a NUL marker, bytes that are not UTF-8, a replacement
+    # character that belongs to the text, and a line separator.
     content = (
         b'id,text\n'
         b'1,"two\nlines"\n'
@@ -127,6 +128,8 @@ def test_csv_dirty_fields(spark, scratch):
         b'4,"   "\n'
         b'5,\\N\n'
         b'6,caf\xff\n'
+        b'7,"\xef\xbf\xbd \xc3\xa9\xe2\x82"\n'
+        b'8,"\xe2\x80\xa8"\n'
     )
     with open(os.path.join(folder, "part.csv"), "wb") as f:
         f.write(content)
@@ -140,6 +143,8 @@ def test_csv_dirty_fields(spark, scratch):
         4: (None, None),
         5: (None, None),
         6: ("caf?", None),
+        7: ("\ufffd é?", None),
+        8: ("\u2028", None),
     }
 
 
