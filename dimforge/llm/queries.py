@@ -16,6 +16,8 @@ from dimforge.llm.collocations import collocations
 from dimforge.llm.html_text import extract_text
 from dimforge.llm.line_rules import judge_lines
 from dimforge.llm.repeated_passages import remove_repeated_passages
+from dimforge.llm.secret_examples import labelled_findings
+from dimforge.llm.secret_findings import common_words, find_secrets, train_filter
 from dimforge.llm.sharding import even_tree, grown_tree, number_rows, placed
 from dimforge.llm.similar_documents import similar_documents
 from dimforge.llm.source_mixing import mix_sources
@@ -110,3 +112,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the greatest inner product."""
     vectors = whole_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     return top_products(vectors, F.col("id") % 50 == 0, k=5).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per candidate of every document, how likely it is a credential."""
+    docs = table(spark, data_dir, "documents")
+    found = find_secrets(docs, train_filter(labelled_findings(docs), common_words(docs)))
+    return found.select("doc_id", "at", F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("candidate_sha256"), "probability", (F.col("probability") >= 0.5).alias("secret"))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from dimforge.llm.secret_findings import candidate_spans, find_candidates, find_secrets, train_filter
+from pyspark.sql import functions as F
+
+from dimforge.llm.secret_examples import labelled_findings
+from dimforge.llm.secret_findings import candidate_spans, common_words, covered, find_candidates, find_secrets, train_filter
 
 
 def finding(rng):
@@ -40,3 +43,31 @@ def test_every_form_of_assignment_is_found():
     for text, secret in forms.items():
         assert secret in [text[a:b] for a, b in candidate_spans(text)], text
     assert candidate_spans("-" * 40 + " short words " + "=" * 40) == []
+
+
+def test_training_forms_are_found_and_told_apart(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("Some words about a town").alias("text"))
+    rows = labelled_findings(docs).withColumn("doc_id", F.monotonically_increasing_id()).cache()
+    texts = rows.select("doc_id", F.concat("before", "candidate", "after").alias("text"))
+    wanted = rows.select("doc_id", "candidate", "secret")
+    assert wanted.join(find_candidates(texts), ["doc_id", "candidate"], "left_anti").count() == 0
+    found = find_secrets(texts, train_filter(rows.where("doc_id % 2 = 0").drop("doc_id"))).where("doc_id % 2 = 1")
+    judged = wanted.join(found, ["doc_id", "candidate"]).select(((F.col("probability") >= 0.5) == (F.col("secret") == 1)).cast("int").alias("right"))
+    assert judged.agg(F.avg("right")).first()[0] > 0.95
+
+
+def test_names_and_short_passwords_are_told_apart(spark):
+    # Made-up texts and credentials.
+    docs = spark.createDataFrame([(1, "The author: Jane wrote it"), (2, "password: hunter2"), (3, "the key: patience and time"), (4, "export API_TOKEN=" + "q7Rt2" * 6)], "doc_id long, text string")
+    known = train_filter(labelled_findings(docs), common_words(docs, min_count=1))
+    found = {r["doc_id"]: r["probability"] >= 0.5 for r in find_secrets(docs, known).collect()}
+    assert found == {1: False, 2: True, 3: False, 4: True}
+
+
+def test_no_documents_have_no_findings(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, probability int, candidate int")
+    assert find_secrets(docs, train_filter(labelled_findings(docs), common_words(docs))).collect() == []
+
+
+def test_dictionary_words_are_covered_from_left_to_right():
+    assert covered("mysecretgarden-x7", frozenset(["secret", "garden", "cret"])) == 12
