@@ -1,8 +1,9 @@
 """Score texts for toxicity with a weighted grammar of clauses.
 
-Small transducers read the words of a clause: insults and threats carry weights, a target (someone
-addressed or spoken of) raises them, negation and reported speech lower them. A document is
-scored by its matched clauses, not by isolated words.
+Small transducers read the kinds of words of a clause, each with states of its own: one adds the weights of insults
+and knows whether they are negated, one turns a threat into weight once its target follows, and two note
+whether someone is addressed and whether speech is reported. Their composition is one transducer, whose states are
+combinations of theirs. A document is scored by its matched clauses, not by isolated words.
 
 The weights of insults are learned from labelled texts as word beginnings that toxic texts use
 far more often, which covers inflected forms and languages without a word list. A logistic
@@ -26,11 +27,14 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.storage import stored
 
-#: Words of the grammar in English, German, French and Spanish.
-INSULTS = "idiot moron stupid loser worthless pathetic disgusting scum trash clown dumm trottel débile crétin estúpido imbécil".split()
-THREATS = "kill hurt destroy shoot strangle töten umbringen tuer frapper matar golpear".split()
+#: Words of the grammar in English, German, French and Spanish. Insults are a general stock; labels teach others.
+INSULTS = (
+    "idiot idiots imbecile moron fool dunce dimwit halfwit jerk bastard bitch asshole dickhead scumbag lowlife creep coward swine vermin parasite twat git "
+    "dummkopf trottel depp arschloch mistkerl crétin connard salaud abruti estúpido imbécil cabrón gilipollas"
+).split()
+THREATS = frozenset("kill hurt destroy shoot strangle töten umbringen tuer frapper matar golpear".split())
 TARGETS = frozenset("you your you're u he she they him her them du dich dir ihr euch sie tu te toi vous ils elle tú usted ustedes ellos".split())
-NEGATIONS = frozenset("not never isn't aren't don't won't nicht kein keine nie pas jamais nunca tampoco".split())
+NEGATIONS = frozenset("not never no isn't aren't don't won't nicht kein keine nie pas jamais nunca tampoco".split())
 REPORTS = frozenset("said says called calls wrote quoted told claims sagte nannte schrieb dit appelé écrit dijo llamó escribió".split())
 SEED_WEIGHT = 4.0
 SHORTEST, LONGEST = 4, 9
@@ -39,6 +43,63 @@ CLAUSE_ENDS = ".!?;:,|\n"
 OPENING = "\"'([{«¿¡*_“‘"
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """Reads kinds of words. An arc (state, kind) leads to a state and writes a weight; without one, kind "" stands for all others.
+
+    The weight counts times the insult for kind "insult", and by itself for others. `final` multiplies what a clause has added up.
+    """
+
+    arcs: dict[tuple[str, str], tuple[str, float]]
+    final: dict[str, float]
+
+    def step(self, state: str, kind: str) -> tuple[str, float]:
+        return self.arcs.get((state, kind)) or self.arcs.get((state, "")) or (state, 0.0)
+
+
+#: A negation weakens insults among the next three words.
+INSULT = Transducer(
+    {("", "insult"): ("", 1.0), ("", "negation"): ("not3", 0.0)}
+    | {(f"not{n}", kind): (f"not{n - 1}" if n > 1 else "", weight) for n in (1, 2, 3) for kind, weight in (("insult", 0.25), ("", 0.0))}
+    | {(f"not{n}", "negation"): ("not3", 0.0) for n in (1, 2, 3)},
+    {},
+)
+#: A threat is aimed at what follows it, and counts once; a negation before it takes it back.
+THREAT = Transducer({("", "threat"): ("armed", 0.0), ("armed", "target"): ("done", SEED_WEIGHT), ("", "negation"): ("done", 0.0)}, {})
+TARGET = Transducer({("", "target"): ("addressed", 0.0)}, {"addressed": 1.25})
+REPORT = Transducer({("", "report"): ("reported", 0.0)}, {"reported": 0.5})
+KINDS = ("insult", "threat", "target", "negation", "report", "other")
+
+
+class Composed:
+    """Transducers read side by side, as one: the states are numbered combinations of theirs."""
+
+    def __init__(self, *parts: Transducer):
+        numbers, self.arcs, self.final = {("",) * len(parts): 0}, [], []
+        for states in (found := list(numbers)):  # grows while it is read
+            arcs = {}
+            for kind in KINDS:
+                steps = [p.step(state, kind) for p, state in zip(parts, states, strict=True)]
+                after = tuple(state for state, _ in steps)
+                if after not in numbers:
+                    numbers[after] = len(numbers)
+                    found.append(after)
+                arcs[kind] = (numbers[after], sum(weight for _, weight in steps))
+            self.arcs.append(arcs)
+            self.final.append(math.prod(p.final.get(state, 1.0) for p, state in zip(parts, states, strict=True)))
+
+    def score(self, words: list[tuple[str, float]]) -> float:
+        """The weight of a clause, given as the kind of each word and the weight of insults."""
+        state, total = 0, 0.0
+        for kind, insult in words:
+            state, weight = self.arcs[state][kind]
+            total += weight * insult
+        return total * self.final[state]
+
+
+CLAUSE = Composed(INSULT, THREAT, TARGET, REPORT)
+
+
 @dataclass(frozen=True)
 class Grammar:
     """Weights of word beginnings, and the model that turns clause scores into a probability."""
@@ -56,41 +117,41 @@ def split_words(text: str) -> list[str]:
 
 
 def insult_weight(word: str, insults: dict[str, float]) -> float:
-    """The weight of the longest known beginning of a word."""
+    """The weight of a known word, or else of its longest known beginning."""
+    if word in insults:
+        return insults[word]
     for size in range(min(len(word), LONGEST), SHORTEST - 1, -1):
         if word[:size] in insults:
             return insults[word[:size]]
     return 0.0
 
 
+def kind_of(word: str, insults: dict[str, float]) -> tuple[str, float]:
+    """What a word is to the grammar, and the weight of an insult; 1 for other kinds."""
+    for kind, known in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS), ("threat", THREATS)):
+        if word in known:
+            return kind, 1.0
+    weight = insult_weight(word, insults)
+    return ("insult", weight) if weight else ("other", 1.0)
+
+
 def clause_scores(text: str, insults: dict[str, float], heads: frozenset[str]) -> tuple[list[float], int]:
-    """The scores of the clauses that match, and the number of words."""
+    """The scores of the clauses that match, and the number of words. Only clauses with an insult or a threat are read."""
     words = split_words(text)
-    hits = [i for i, w in enumerate(words) if w[:SHORTEST] in heads]
     scores, end = [], -1
-    for hit in hits:
+    for hit in [i for i, w in enumerate(words) if w[:SHORTEST] in heads]:
         if hit < end:
             continue  # its clause has been read
         start = hit
         while start > max(0, hit - CLAUSE_WORDS) and words[start - 1][-1] not in CLAUSE_ENDS:
             start -= 1
-        score, target, negated, reported, armed, threat, end = 0.0, False, -9, False, False, False, start
-        for end in range(start, min(len(words), hit + CLAUSE_WORDS)):  # the composed transducers, one word at a time
-            word = words[end].rstrip(".!?;:,|)]}»*\"'”’%&$#")
-            target |= word in TARGETS
-            threat |= armed and word in TARGETS  # a threat is aimed at what follows it
-            reported |= word in REPORTS
-            if word in NEGATIONS:
-                negated = end
-            weight = insult_weight(word, insults)
-            armed |= word in THREATS
-            score += weight * (0.25 if end - negated <= 3 else 1.0)
-            if words[end][-1] in CLAUSE_ENDS:
-                break
+        end = hit
+        while end < min(len(words), hit + CLAUSE_WORDS) - 1 and words[end][-1] not in CLAUSE_ENDS:
+            end += 1
         end += 1
-        score += SEED_WEIGHT if threat and negated < start else 0.0
+        score = CLAUSE.score([kind_of(w.rstrip(".!?;:,|)]}»*\"'”’%&$#"), insults) for w in words[start:end]])
         if score:
-            scores.append(score * (1.25 if target else 1.0) * (0.5 if reported else 1.0))
+            scores.append(score)
     return scores, len(words)
 
 
@@ -151,7 +212,7 @@ def learn_grammar(labelled: DataFrame, max_texts: int = 12_000) -> Grammar:
     insults = learn_insults(sample.where("draw % 5 < 3"))
     fitted = with_features(sample.where("draw % 5 >= 3"), insults, "toxic")
     if fitted.select("toxic").distinct().count() < 2:
-        return Grammar(insults, (1.0, 0.0, 0.0, 0.0), -2.0)
+        return Grammar(insults, (1.0, 0.0, 0.0, 0.0), -1.5)
     model = LogisticRegression(labelCol="toxic", regParam=0.001).fit(stored(fitted, "clause-features").withColumn("features", array_to_vector("features")))
     return Grammar(insults, tuple(map(float, model.coefficients)), float(model.intercept))
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from dimforge.llm.toxicity import INSULTS, SEED_WEIGHT, THREATS, SHORTEST, clause_scores, learn_grammar, toxicity
+from dimforge.llm.toxicity import CLAUSE, INSULTS, SEED_WEIGHT, SHORTEST, THREATS, clause_scores, kind_of, learn_grammar, toxicity
 
 SEEDS = dict.fromkeys(INSULTS, SEED_WEIGHT)
 HEADS = frozenset(w[:SHORTEST] for w in [*SEEDS, *THREATS])
@@ -47,3 +47,27 @@ def test_without_labels_the_own_words_decide(spark, labels):
     grammar = learn_grammar(spark.createDataFrame(labels, "doc_id long, text string, toxic int"))
     found = toxicity(spark.createDataFrame([("you stupid idiot, you are pathetic scum",), ("a fine day",)], "text string"), grammar).collect()
     assert found[0]["score"] > 0.5 > found[1]["score"]
+
+
+def test_the_grammar_changes_predictions(spark):
+    # Made-up texts: the same words are an attack in one half and a denial or a report in the other.
+    names = [f"town{i}" for i in range(300)]
+    attacks = [(f"We met in {n}. You are an idiot, a fool.", 1) for n in names]
+    others = [(f"We met in {n}. " + ("You are not an idiot, not a fool." if i % 2 else "He said you called her idiot, and he says fool."), 0) for i, n in enumerate(names)]
+    grammar = learn_grammar(spark.createDataFrame(attacks + others, "text string, toxic int"))
+    tests = ["In spring you are an idiot, a fool.", "In spring you are never an idiot, never a fool.", "They wrote that no fool came.", "Nobody was there.", ""]
+    found = {r["text"]: r["score"] >= 0.5 for r in toxicity(spark.createDataFrame([(t,) for t in tests], "text string"), grammar).collect()}
+    assert [found[t] for t in tests] == [True, False, False, False, False]
+
+
+def test_transducers_one_by_one():
+    insults = {"fool": 4.0, "twat": 2.0}
+    score = lambda text: CLAUSE.score([kind_of(w, insults) for w in text.split()])
+    assert score("a fool") == 4 and score("you fool") == 5 and score("not a fool") == 1 and score("not that it was a fool") == 4
+    assert score("i will kill you") == 5 and score("i will not kill you") == 0 and score("you kill time") == 0
+    assert score("he said fool twat") == 6 * 1.25 * 0.5 and score("") == 0
+
+
+def test_no_documents(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string, toxic int, score string")
+    assert toxicity(empty, learn_grammar(empty)).collect() == []
