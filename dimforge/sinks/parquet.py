@@ -22,6 +22,9 @@ from dimforge.sinks.declared import conform
 
 MODES = ("append", "replace")
 
+#: The folder name that stands for NULL in a partition column.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _prepare(df: DataFrame, partition_by: list[str] | None, many_folders: bool = False) -> DataFrame:
     if not partition_by:
@@ -129,6 +132,20 @@ class TableStore:
             self.schemas[name] = df.schema
         return self.read(name)
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str], touched: list[tuple]) -> None:
+        """Replace the partitions with the values ``touched`` by the rows of ``df``; all others keep their files.
+
+        A touched partition without new rows is overwritten with an empty file, since an
+        overwrite by rows only reaches the partitions that it has rows for.
+        """
+        filled = {tuple(row) for row in df.select(*partition_by).distinct().collect()}
+        if filled:
+            replace_partitions(df, self.path(name), partition_by)
+        nothing = self.spark.createDataFrame([], df.drop(*partition_by).schema)
+        for values in set(touched) - filled:
+            folders = (f"{c}={NULL_FOLDER if v is None else v}" for c, v in zip(partition_by, values))
+            write_table(nothing, "/".join([self.path(name), *folders]), "replace")
+
     def read(self, name: str) -> DataFrame:
         schema = self.schemas.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from dimforge.plans.file_loads import ingest_song_files
-from dimforge.plans.upkeep import erase_users
+from dimforge.plans.upkeep import backfill_songs, erase_users, match_waiting
 from dimforge.sinks.declared import column
 from dimforge.sinks.parquet import TableStore
 
@@ -50,12 +50,35 @@ def test_song_files_report_every_breach(spark, scratch):
     assert store.read("songs").count() == 2
 
 
+def files_of(store: TableStore, name: str) -> set[str]:
+    """The data files of a stored table; every write gives its files new names."""
+    return {os.path.join(folder, f) for folder, _, files in os.walk(store.path(name)) for f in files if f.endswith(".parquet")}
+
+
 def test_erasing_users_empties_months_and_is_repeatable(spark):
     store = TableStore.for_run(spark, "erase")
-    plays = [("1", 2024, 3), ("2", 2024, 3), ("2", 2024, 4), ("", 2024, 3)]
+    plays = [("1", 2024, 3), ("2", 2024, 3), ("2", 2024, 4), ("", 2024, 3), ("1", 2024, 5), ("2", None, None)]
     store.write("songplays", spark.createDataFrame(plays, "user_id string, year int, month int"), "replace", partition_by=["year", "month"])
     store.write("users", spark.createDataFrame([("1", "a"), ("2", "b")], "user_id string, name string"), "replace")
-    gone = spark.createDataFrame([("2",)], "user_id string")
-    assert {tuple(r) for r in erase_users(gone, store).collect()} == {("songplays", 2), ("users", 1)}
-    assert sorted(tuple(r) for r in store.read("songplays").collect()) == [("", 2024, 3), ("1", 2024, 3)]
+    before = files_of(store, "songplays")
+    gone = spark.createDataFrame([("2",), ("2",), (None,)], "user_id string")
+    assert {tuple(r) for r in erase_users(gone, store).collect()} == {("songplays", 3), ("users", 1)}
+    assert sorted(tuple(r) for r in store.read("songplays").collect()) == [("", 2024, 3), ("1", 2024, 3), ("1", 2024, 5)]
+    after = files_of(store, "songplays")
+    assert {f for f in before & after} == {f for f in before if "month=5" in f} != set()
     assert {r.rows_removed for r in erase_users(gone, store).collect()} == {0}
+    assert files_of(store, "songplays") == after
+
+
+def test_later_songs_leave_matched_plays_alone(spark):
+    store = TableStore.for_run(spark, "waiting")
+    play = "start_time timestamp, user_id string, level string, session_id string, location string, user_agent string, artist string, song string"
+    plays = [(None, "1", "free", "s", None, "u", "a", title) for title in ("x", "y", "z", "x")]
+    songs = "artist_id string, artist_name string, song_id string, title string"
+    match_waiting(spark.createDataFrame(plays, play), spark.createDataFrame([("A", "a", "X", "x")], songs), store)
+    before = files_of(store, "matched_plays")
+    later = spark.createDataFrame([("A", "a", "X2", "x"), ("A", "a", "Y", "y"), (None, "a", None, "y")], songs)
+    for _ in range(2):
+        fact = backfill_songs(later, store)
+        assert sorted((r.song_id or "", r.artist_id or "") for r in fact.collect()) == [("", ""), ("X", "A"), ("Y", "A")]
+    assert before <= files_of(store, "matched_plays")
