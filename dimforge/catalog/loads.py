@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from dimforge.catalog import epidemic as epidemic_queries
 from dimforge.catalog import music as music_queries
-from dimforge.operators import quality
+from dimforge.operators import discovery, quality
 from dimforge.operators.windows import running_totals
 from dimforge.plans import audits, jobs, listener_sketches, upkeep
 from dimforge.plans import music as M
 from dimforge.session import ensure_checkpoint_dir
 from dimforge.sinks.parquet import TableStore
 from dimforge.sources.staging import stage_case_reports, stage_log_events
-from dimforge.tables import Sources
+from dimforge.tables import SCHEMAS, Sources, read_table
 
 DEFAULT_RUN_DAY = date(2024, 3, 10)
 DEFAULT_REFRESH = (date(2021, 3, 1), date(2021, 3, 31))
@@ -168,6 +168,21 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_key_report(tables)
 
 
+def join_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of source columns where at least half of one's values occur in the other: what can be joined, and what is lost."""
+    return discovery.join_columns({name: read_table(spark, data_dir, name) for name in SCHEMAS})
+
+
+def minimal_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every smallest set of columns that identifies a row of the built tables, whose declared keys nothing enforces."""
+    music, epidemic = music_queries, epidemic_queries
+    tables = [
+        music.fact_plays_lake, music.dim_users_lake, music.dim_songs, music.dim_artists, music.dim_time_lake,
+        epidemic.cases_history, epidemic.country_population, epidemic.country_hospital_beds, epidemic.country_tweets,
+    ]
+    return audits.key_report({build.__name__: build(spark, data_dir) for build in tables}, _store(spark, "keys"))
+
+
 # Checks a team runs after loading the two raw sources: (name, SQL, expected).
 SOURCE_CHECKS = [
     ("listen_log_page_null", "SELECT count(*) FROM listen_log WHERE page IS NULL", 0),

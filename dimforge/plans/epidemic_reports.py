@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions import blank_to_null, parse_report_date, safe_ratio, utc_date_of_timestamp
 from dimforge.operators.matching import alias_rows, resolve_country_text
+from dimforge.operators.spelling import within_one_edit
 from dimforge.operators.windows import join_previous_day, top_k_with_ties
 
 
@@ -404,3 +405,19 @@ def trending_terms_weekly(tweets: DataFrame, k: int = 20) -> DataFrame:
     return risen.join(top, ["week_start", "gain"]).select(
         "week_start", "word", "posts", "previous_posts", "gain", (F.col("_above") + 1).cast("int").alias("rank")
     )
+
+
+def country_spelling_repair(reports: DataFrame, posts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Texts that match no country, with every country name that one typing error makes of them.
+
+    Texts are the countries of case reports and the parts between commas of the posts'
+    locations. ``case_rows`` counts the reports and ``posts`` the distinct posts that hold one.
+    """
+    none = F.lit(0).cast("long")
+    reported = reports.groupBy(F.col("country").alias("text")).agg(F.count(F.lit(1)).alias("case_rows"), none.alias("posts"))
+    parts = posts.select("tweet_id", F.explode(F.transform(F.split("user_location", ","), lambda part: F.trim(part))).alias("text"))
+    posted = parts.groupBy("text").agg(none.alias("case_rows"), F.count_distinct("tweet_id").alias("posts"))
+    texts = reported.unionByName(posted).groupBy("text").agg(F.sum("case_rows").alias("case_rows"), F.sum("posts").alias("posts"))
+    known = alias_rows(codes, ["country", "alpha_2_code", "alpha_3_code"], []).withColumnRenamed("alias", "text")
+    unknown = texts.where(F.trim("text") != "").join(known, "text", "left_anti")
+    return within_one_edit(unknown, "text", codes, "country").select("text", "country", "edits", "case_rows", "posts")
