@@ -355,6 +355,34 @@ def case_region_dropouts(cases: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def case_totals_carried(cases: DataFrame, codes: DataFrame) -> DataFrame:
+    """Daily totals per country with every region's latest numbers carried forward, so that a missing report lowers nothing.
+
+    Countries and dates are read as for the case history; a region is a state and its position.
+    Each report counts as a change against the region's last number. Changes add up to the same
+    totals as carried numbers, without a row for every region and day. A total is NULL as long
+    as no region has reported that measure.
+    """
+    measures = {"confirmed": "confirmed_cases", "deaths": "deaths", "recovered": "recovered"}
+    rows = cases.select(
+        blank_to_null("country").alias("country"), parse_report_date(blank_to_null("date_of_record")).alias("reported_date"),
+        blank_to_null("state").alias("state"), "lat", "long", *measures,
+    ).where("country IS NOT NULL AND reported_date IS NOT NULL")
+    region = ["country", "state", "lat", "long"]
+    daily = resolve_country_text(rows, "country", codes).groupBy(*region, "reported_date").agg(*(F.max(m).cast("long").alias(m) for m in measures))
+    earlier = Window.partitionBy(*region).orderBy("reported_date").rowsBetween(Window.unboundedPreceding, -1)
+    last = {m: F.coalesce(F.last(m, ignorenulls=True).over(earlier), F.lit(0)) for m in measures}
+    changes = daily.select("country", "reported_date", *((F.col(m) - last[m]).alias(m) for m in measures))
+    by_day = changes.groupBy("country", "reported_date").agg(*(F.sum(m).alias(m) for m in measures))
+    days = Window.partitionBy("country").orderBy("reported_date")
+    until = F.coalesce(F.date_sub(F.lead("reported_date").over(days), 1), F.col("reported_date"))
+    totals = by_day.select("country", "reported_date", until.alias("_until"), *(F.sum(m).over(days).alias(name) for m, name in measures.items()))
+    return totals.select(
+        "country", F.explode(F.sequence("reported_date", "_until")).alias("reported_date"), *measures.values(),
+        (F.col("confirmed_cases") - (F.col("deaths") + F.col("recovered"))).alias("active_cases"),
+    )
+
+
 def country_rank_history(history: DataFrame) -> DataFrame:
     """For every report day, the countries ranked by the confirmed cases of their latest report.
 
