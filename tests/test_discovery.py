@@ -88,6 +88,16 @@ def test_smallest_keys(spark, sample_rows):
         assert set(found) == keys_by_trying_all(table)
 
 
+def test_smallest_keys_of_large_tables(spark):
+    rows = [(i // 40, i % 40, None if i % 2 else i // 2, i // 2 if i % 2 else None, "long text " * 20) for i in range(1200)]
+    late_repeat = [(i if i < 1199 else 7, i) for i in range(1200)]
+    for table in [
+        spark.createDataFrame(rows, "a int, b int, c int, d int, t string"),
+        spark.createDataFrame(late_repeat, "a int, c int"),
+    ]:
+        assert set(minimal_keys(table, sample_rows=10, large_table=100)) == keys_by_trying_all(table)
+
+
 def test_keys_of_the_built_tables(spark, sf0001):
     found = defaultdict(set)
     for r in Q.minimal_key_discovery(spark, sf0001).collect():
