@@ -8,7 +8,7 @@ import uuid
 
 import pytest
 
-from dimforge.sinks.parquet import TableStore, replace_partitions
+from dimforge.sinks.parquet import TableStore, replace_partitions, write_table
 
 
 def test_replace_partitions_keeps_days_without_new_rows(spark, scratch):
@@ -29,3 +29,18 @@ def test_store_drops_only_tables_it_created(spark):
     store.drop("mine")
     with pytest.raises(ValueError):
         store.drop("mine")
+
+
+def test_many_folders_hold_the_same_rows_as_few(spark, tmp_path):
+    """Whatever the folder names hold, and without the checksum files of the slow local writer."""
+    names = ["a", "é=ß/%", "x y", "{[^]}", "'\"#*:?\\", "tab\t", None] + [f"artist {i}" for i in range(8)]
+    rows = spark.createDataFrame([(f"song {i}", 1990 + i % 3, name, i / 2) for i, name in enumerate(names * 2)], "song string, year int, artist string, seconds double")
+    many, few = f"file:{tmp_path}/many", f"{tmp_path}/few"
+    for part in (rows.limit(5), rows):  # the second write replaces the first
+        write_table(part, many, "replace", ["year", "artist"], many_folders=True)
+        write_table(part, few, "replace", ["year", "artist"])
+    stored = [spark.read.schema(rows.schema).parquet(path).select(rows.columns) for path in (many, few)]
+    assert sorted(map(str, stored[0].collect())) == sorted(map(str, stored[1].collect())) == sorted(map(str, rows.collect()))
+    folders = [{str(f.parent.relative_to(tmp_path / root)) for f in (tmp_path / root).rglob("*.parquet")} for root in ("many", "few")]
+    assert folders[0] == folders[1]
+    assert not [f for f in (tmp_path / "many").rglob("*") if f.name.startswith(("_unfinished", ".part", ".crc")) or f.name.endswith(".parquet.crc")]
