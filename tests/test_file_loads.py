@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from dimforge.plans.file_loads import ingest_song_files
-from dimforge.plans.upkeep import backfill_songs, erase_users, match_waiting
+from dimforge.plans.upkeep import backfill_songs, erase_users, match_waiting, stored_play_fact
 from dimforge.sinks.declared import column
 from dimforge.sinks.parquet import TableStore
 
@@ -82,3 +82,6 @@ def test_later_songs_leave_matched_plays_alone(spark):
         fact = backfill_songs(later, store)
         assert sorted((r.song_id or "", r.artist_id or "") for r in fact.collect()) == [("", ""), ("X", "A"), ("Y", "A")]
     assert before <= files_of(store, "matched_plays")
+    # Repeats are removed after rows are dealt, so no task collects the rows of whole files.
+    plan = stored_play_fact(store)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
