@@ -3,7 +3,8 @@
 A run reads only its own day's log files and keeps what earlier runs stored. Rows whose key a
 table already has are duplicates and go, so after each run every table has one row
 per key. Fact and time rows are compared only with stored rows of the same time range, which readers find by the
-statistics of the files, so a run doesn't take longer the more days are stored.
+statistics of the files, so a run doesn't take longer the more days are stored. What plays are matched with is
+stored in buckets once, so a run moves its own plays and not the catalogue.
 """
 
 from __future__ import annotations
@@ -72,12 +73,19 @@ def merge_latest_users(store: TableStore, events: DataFrame) -> int:
 def start_warehouse(store: TableStore) -> None:
     """Drop and recreate all staging and star tables."""
     store.reset({"staging_events": STAGING_EVENTS, "staging_songs": STAGING_SONGS, **WAREHOUSE_STAR})
+    store_song_matches(store)
+
+
+def store_song_matches(store: TableStore) -> None:
+    """Store what the plays of each day are matched with, from the staged catalogue."""
+    store.write_bucketed("song_matches", M.greatest_matches(store.read("staging_songs")), ["artist_name", "title"])
 
 
 def load_warehouse_day(log: DataFrame, catalog: DataFrame | None, store: TableStore) -> dict[str, int]:
     """Stage one day's log rows, and the catalogue if one is given; add them to the star and return the rows added to each table."""
     if catalog is not None:
         store.write("staging_songs", stage_warehouse_sources(log, catalog)[1], "append")
+        store_song_matches(store)
     songs = store.read("staging_songs")
     span = Observation()
     staged = stage_warehouse_sources(log, songs)[0].observe(span, F.min("ts").alias("first"), F.max("ts").alias("last"))
@@ -85,7 +93,7 @@ def load_warehouse_day(log: DataFrame, catalog: DataFrame | None, store: TableSt
     events = store.read("staging_events").withColumn("userId", F.col("userId").cast("string"))  # the builders read it as text
     same_days = F.col("start_time").between(F.lit(span.get["first"]), F.lit(span.get["last"]))
     loads = {
-        "songplays": lambda: add_new_rows(store, "songplays", M.fact_plays_warehouse(events, songs), same_days),
+        "songplays": lambda: add_new_rows(store, "songplays", M.fact_plays_warehouse(events, store.read("song_matches"), distinct_catalog=False), same_days),
         "users": lambda: merge_latest_users(store, events),
         "time": lambda: add_new_rows(store, "time", M.dim_time_warehouse(events), same_days),
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dimforge.catalog import loads
 from dimforge.plans.catchup import STAR_KEYS, load_warehouse_day, start_warehouse
+from dimforge.plans.music import fact_plays_warehouse
 from dimforge.sinks.parquet import TableStore
 from dimforge.tables import LISTEN_LOG, SONG_CATALOG
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -42,6 +43,21 @@ def test_each_day_adds_to_what_is_stored(spark):
     assert {r.song_id for r in store.read("songplays").collect()} == {"s"}
 
 
+def test_a_day_moves_its_plays_and_not_the_catalogue(spark):
+    store = TableStore.for_run(spark, "matches")
+    start_warehouse(store)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large catalogue
+        log = spark.createDataFrame([play(5 * DAY, "1", "free")], LISTEN_LOG)
+        fact = fact_plays_warehouse(log, store.read("song_matches"), distinct_catalog=False)
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Plays move to their songs, and then to their keys.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_songs_are_numbered_in_order_of_plays(spark, sf001, duck001):
     found = loads.song_play_concentration(spark, sf001)
     assert_same_rows(found, duck001, loads.SONG_PLAY_CONCENTRATION_SQL)
